@@ -27,15 +27,6 @@ def truncate_to_second(ts: Column) -> Column:
                                 F.hour(ts), F.minute(ts), F.second(ts))
 
 
-def local_time(ts: Column, zone: Column, source: str = "Europe/Paris") -> Column:
-    """Wall-clock time in ``zone`` of the instant whose ``source`` wall time is ``ts``.
-
-    Truncated to the whole second; null when the zone or the time is null.
-    """
-    converted = F.convert_timezone(F.lit(source), zone, ts)
-    return F.when(zone.isNotNull(), truncate_to_second(converted))
-
-
 def weekday_name(ts: Column) -> Column:
     """French weekday name, Monday = ``Lundi``."""
     idx = F.weekday(ts)  # 0 = Monday

@@ -19,19 +19,24 @@ DELAY_BUCKETS = [("before_win", 0), ("0-1m", 60), ("1m-1h", 3600), ("1h-1d", 864
 
 
 def campaign_daily_delivery(logs: DataFrame) -> DataFrame:
-    """Per campaign and day: distinct won, shown and clicked auctions and spend."""
-    base = (logs.filter(F.col("auction_id").isNotNull() & F.col("timestamp").isNotNull())
-            .withColumn("date", F.date_format("timestamp", "yyyy-MM-dd")))
-    kinds = base.filter(F.col("event_type").isin("win", "impression", "click"))
-    distinct = kinds.select("mediaplan_id", "date", "event_type", "auction_id").distinct()
-    counts = distinct.groupBy("mediaplan_id", "date").agg(
+    """Per campaign and day: distinct won, shown and clicked auctions and spend.
+
+    Spend sums ``win_price`` over the day's win rows after removing exact
+    repeated rows (compared on all raw columns, before the day is derived).
+    """
+    keyed = logs.filter(F.col("auction_id").isNotNull() & F.col("timestamp").isNotNull())
+    day = F.date_format("timestamp", "yyyy-MM-dd")
+    kinds = keyed.filter(F.col("event_type").isin("win", "impression", "click"))
+    distinct = kinds.select("mediaplan_id", day.alias("_day"), "event_type", "auction_id").distinct()
+    counts = distinct.groupBy("mediaplan_id", "_day").agg(
         F.count_if(F.col("event_type") == "win").alias("wins"),
         F.count_if(F.col("event_type") == "impression").alias("impressions"),
         F.count_if(F.col("event_type") == "click").alias("clicks"))
-    spend = (base.filter(F.col("event_type") == "win").dropDuplicates()
-             .groupBy("mediaplan_id", "date").agg(F.sum("win_price").alias("spend")))
-    return (counts.join(spend, ["mediaplan_id", "date"], "left")
-            .withColumn("spend", F.coalesce(F.col("spend"), F.lit(0.0)))
+    spend = (keyed.filter(F.col("event_type") == "win").dropDuplicates()
+             .groupBy("mediaplan_id", day.alias("_day")).agg(F.sum("win_price").alias("spend")))
+    return (counts.join(spend, ["mediaplan_id", "_day"], "left")
+            .select("mediaplan_id", F.col("_day").alias("date"), "wins", "impressions", "clicks",
+                    F.coalesce(F.col("spend"), F.lit(0.0)).alias("spend"))
             .orderBy("mediaplan_id", "date"))
 
 

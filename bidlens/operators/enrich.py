@@ -12,17 +12,21 @@ from pyspark.sql import functions as F
 
 from bidlens.functions.numeric import price_band
 from bidlens.functions.text import category_tokens, os_label
-from bidlens.functions.timefmt import local_time, parse_schedule, weekday_name
+from bidlens.functions.timefmt import parse_schedule, weekday_name
+from bidlens.functions.tzrules import with_converted_time
 from bidlens.operators.geo import locate, with_zone_parts
 from bidlens.session import bounded_broadcast
 
 SOURCE_ZONE = "Europe/Paris"
 
 
-def with_local_time(df: DataFrame, zone_col: str = "zone_name", ts_col: str = "timestamp",
+def with_local_time(df: DataFrame, rules_col: str = "zone_rules", ts_col: str = "timestamp",
                     source: str = SOURCE_ZONE) -> DataFrame:
-    """Adds ``Timestamp``: the logged wall time shown in the row's zone, to the second."""
-    return df.withColumn("Timestamp", local_time(F.col(ts_col), F.col(zone_col), source))
+    """Adds ``Timestamp``: the logged wall time shown in the row's zone, to the second.
+
+    ``rules_col`` is the zone's offset history added by the zone lookup.
+    """
+    return with_converted_time(df, ts_col, rules_col, "Timestamp", source)
 
 
 def with_date_parts(df: DataFrame, ts_col: str = "Timestamp") -> DataFrame:

@@ -13,12 +13,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bidlens.functions.text import zone_city, zone_continent
-from bidlens.session import bounded_broadcast
+from bidlens.functions.tzrules import RULES_TYPE, zone_rules
 
 DEFAULT_CELL_DEG = 1.0
 MAX_BROADCAST_CELLS = 2_000_000
+MAX_ZONE_NAMES = 100_000
 
 
 def ring_contains(ring: Column, lon: Column, lat: Column) -> Column:
@@ -58,34 +60,53 @@ def country_lookup(countries: DataFrame) -> DataFrame:
             .select("name", "c.ISO3", "c.first_language"))
 
 
+def _boxes(zones: DataFrame, cell_deg: float) -> DataFrame:
+    cd = F.lit(cell_deg)
+    z = zones.select(
+        "zone_id", "zone_name", "country_name", "ring",
+        F.floor(F.array_min(F.transform("ring", lambda p: p["lon"])) / cd).cast("int").alias("_x0"),
+        F.floor(F.array_max(F.transform("ring", lambda p: p["lon"])) / cd).cast("int").alias("_x1"),
+        F.floor(F.array_min(F.transform("ring", lambda p: p["lat"])) / cd).cast("int").alias("_y0"),
+        F.floor(F.array_max(F.transform("ring", lambda p: p["lat"])) / cd).cast("int").alias("_y1"))
+    return z.withColumn("_cells", (F.col("_x1") - F.col("_x0") + 1).cast("long")
+                        * (F.col("_y1") - F.col("_y0") + 1).cast("long"))
+
+
 def zone_cells(zones: DataFrame, countries: DataFrame | None = None,
-               cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
-    """One row per grid cell touched by a zone's bounding box.
+               cell_deg: float = DEFAULT_CELL_DEG) -> tuple[DataFrame, int]:
+    """One row per grid cell touched by a zone's bounding box, and the cell count.
 
     Columns ``_cx``, ``_cy`` and ``candidates``: the zones whose box touches
-    the cell, sorted by ``zone_id``, each with its ring and its country facts
-    (ISO3 and first language when ``countries`` is given).
+    the cell, sorted by ``zone_id``, each with its ring, offset history and
+    country facts (ISO3 and first language when ``countries`` is given).  The
+    count is an upper bound computed from the boxes in the same small job
+    that collects the zone names, so the broadcast decision costs no extra
+    pass.
     """
-    z = zones.select(
-        "zone_id", "zone_name", "country_name", "ring",
-        F.array_min(F.transform("ring", lambda p: p["lon"])).alias("_x0"),
-        F.array_max(F.transform("ring", lambda p: p["lon"])).alias("_x1"),
-        F.array_min(F.transform("ring", lambda p: p["lat"])).alias("_y0"),
-        F.array_max(F.transform("ring", lambda p: p["lat"])).alias("_y1"))
+    z = _boxes(zones, cell_deg)
+    meta = (z.groupBy("zone_name").agg(F.sum("_cells").alias("n"))
+            .limit(MAX_ZONE_NAMES + 1).collect())
+    if len(meta) > MAX_ZONE_NAMES:
+        raise ValueError("too many distinct zone names for a rules table")
+    n_cells = int(sum(r["n"] or 0 for r in meta))
+    spark = zones.sparkSession
+    rules = spark.createDataFrame([(r["zone_name"], zone_rules(r["zone_name"])) for r in meta
+                                   if r["zone_name"] is not None],
+                                  T.StructType([T.StructField("zone_name", T.StringType()),
+                                                T.StructField("zone_rules", RULES_TYPE)]))
+    z = z.join(F.broadcast(rules), "zone_name", "left")
     if countries is not None:
         lk = country_lookup(countries)
         z = z.join(F.broadcast(lk), z["country_name"] == lk["name"], "left").drop("name")
     else:
         z = z.withColumn("ISO3", F.lit(None).cast("string")) \
              .withColumn("first_language", F.lit(None).cast("string"))
-    cd = F.lit(cell_deg)
-    cells = (z.withColumn("_cx", F.explode(F.sequence(F.floor(F.col("_x0") / cd).cast("int"),
-                                                       F.floor(F.col("_x1") / cd).cast("int"))))
-              .withColumn("_cy", F.explode(F.sequence(F.floor(F.col("_y0") / cd).cast("int"),
-                                                       F.floor(F.col("_y1") / cd).cast("int")))))
-    zone = F.struct("zone_id", "zone_name", "country_name", "ISO3", "first_language", "ring")
-    return (cells.groupBy("_cx", "_cy")
-            .agg(F.array_sort(F.collect_list(zone)).alias("candidates")))
+    cells = (z.withColumn("_cx", F.explode(F.sequence("_x0", "_x1")))
+              .withColumn("_cy", F.explode(F.sequence("_y0", "_y1"))))
+    zone = F.struct("zone_id", "zone_name", "country_name", "ISO3", "first_language", "zone_rules", "ring")
+    table = (cells.groupBy("_cx", "_cy")
+             .agg(F.array_sort(F.collect_list(zone)).alias("candidates")))
+    return table, n_cells
 
 
 def locate(df: DataFrame, zones: DataFrame, countries: DataFrame | None = None,
@@ -94,10 +115,12 @@ def locate(df: DataFrame, zones: DataFrame, countries: DataFrame | None = None,
     """Adds the containing zone of each row's position (lowest ``zone_id`` on overlap).
 
     New columns: ``zone_id``, ``zone_name``, ``Country_name``, ``ISO3``,
-    ``first_language``; all null when no ring contains the point or a
+    ``first_language`` and ``zone_rules`` (UTC offset history); all null when no ring contains the point or a
     coordinate is null.  Row count is unchanged.
     """
-    cells = bounded_broadcast(zone_cells(zones, countries, cell_deg), MAX_BROADCAST_CELLS, "zone cells")
+    cells, n_cells = zone_cells(zones, countries, cell_deg)
+    if n_cells <= MAX_BROADCAST_CELLS:
+        cells = F.broadcast(cells)
     x, y = F.col(lon), F.col(lat)
     keyed = df.withColumn("_cx", _cell(x, cell_deg, 180.0)).withColumn("_cy", _cell(y, cell_deg, 90.0))
     joined = keyed.join(cells, ["_cx", "_cy"], "left")
@@ -109,6 +132,7 @@ def locate(df: DataFrame, zones: DataFrame, countries: DataFrame | None = None,
             .withColumn("Country_name", F.col("_zone.country_name"))
             .withColumn("ISO3", F.col("_zone.ISO3"))
             .withColumn("first_language", F.col("_zone.first_language"))
+            .withColumn("zone_rules", F.col("_zone.zone_rules"))
             .drop("_zone"))
 
 
