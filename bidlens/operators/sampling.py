@@ -127,3 +127,29 @@ def sample_errors(scored: DataFrame, fn: float = 0.1, fp: float = 0.2, seed: int
 
 def exact_ceil(x: float) -> int:
     return int(math.ceil(x - 1e-9))
+
+
+def hash_rank(df: DataFrame, key: str, seed: int, salt: str, stratum: str | None = None,
+              buckets: int = DEFAULT_BUCKETS, out: str = "_rank") -> DataFrame:
+    """Adds the 0-based rank of each row's seeded hash within its stratum.
+
+    Bucket counts give each hash bucket its offset (a bounded table); rows are
+    ranked only within their bucket, so no task holds a whole stratum.
+    """
+    h = unit_hash(F.col(key), seed, salt)
+    tagged = df.withColumn("_s", _stratum_col(stratum)).withColumn("_h", h) \
+               .withColumn("_b", F.floor(F.col("_h") * F.lit(buckets)).cast("int"))
+    hist = tagged.groupBy("_s", "_b").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("_s").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = hist.select("_s", "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    w = Window.partitionBy("_s", "_b").orderBy("_h", key)
+    return (tagged.join(F.broadcast(offsets), ["_s", "_b"])
+            .withColumn(out, F.col("_off") + F.row_number().over(w) - 1)
+            .drop("_s", "_h", "_b", "_off"))
+
+
+def stratified_folds(df: DataFrame, k: int = 5, seed: int = 0, key: str = "auction_id",
+                     label: str = "label", out: str = "fold") -> DataFrame:
+    """Adds ``fold`` in 0..k-1 so every label is spread evenly (counts differ by at most 1)."""
+    ranked = hash_rank(df, key, seed, "folds", stratum=label)
+    return ranked.withColumn(out, (F.col("_rank") % F.lit(k)).cast("int")).drop("_rank")
