@@ -5,11 +5,12 @@ from __future__ import annotations
 import pytest
 
 from bidlens.plans import etl, evaluation, exploration, prep, reports
+from bidlens.streaming import labels
 from bidlens.plans.reference_sql import available, reference_sql
 from tests.oracle import assert_same, duck
 
 JOBS = {}
-for module in (etl, evaluation, exploration, prep, reports):
+for module in (etl, evaluation, exploration, prep, reports, labels):
     for name in available():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
