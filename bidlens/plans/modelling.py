@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlens.ml import design as D
+from bidlens.ml import linalg as L
 from bidlens.ml import models as M
+from bidlens.ml.transforms import normalize_array
 from bidlens.ml.tuning import grid_search_logistic, recursive_elimination
 from bidlens.operators.sampling import holdout_lowest, stratified_folds
 from bidlens.plans.etl import auctions
@@ -114,3 +116,50 @@ def tune_logistic_grid(spark: SparkSession, folder: str, output: str | None = No
 
 def features_array(df: DataFrame) -> DataFrame:
     return df.withColumn("features", vector_to_array("features"))
+
+
+# Matrix factorisation ------------------------------------------------------------------
+
+
+def _design_rows(spark: SparkSession, folder: str):
+    a = auctions(spark, folder)
+    design = D.fit_design(a)
+    rows = a.select("auction_id", D.feature_array(design).alias("x"))
+    return design, checkpoint_table(rows, spark, "design-rows")
+
+
+def svd_factors(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Leading singular values and right singular vectors of the uncentred design."""
+    design, rows = _design_rows(spark, folder)
+    s, v = L.svd_from_gram(L.gram_matrix(rows, "x", design.size), k)
+    out = [(c + 1, name, float(s[c]), float(v[j, c]))
+           for c in range(v.shape[1]) for j, name in enumerate(design.names)]
+    return spark.createDataFrame(out, "component int, feature string, singular_value double, v double")
+
+
+def _normalised_projection(spark: SparkSession, folder: str, k: int):
+    design, rows = _design_rows(spark, folder)
+    xn = rows.withColumn("x", normalize_array(F.col("x")))
+    xn = checkpoint_table(xn, spark, "design-normalised")
+    s, v = L.svd_from_gram(L.gram_matrix(xn, "x", design.size), min(k, design.size))
+    return design, xn, v
+
+
+def svd_projection(spark: SparkSession, folder: str, k: int = 15) -> DataFrame:
+    """Each auction's L2-normalised row projected on the normalised matrix's leading V."""
+    _, xn, v = _normalised_projection(spark, folder, k)
+    return L.project(xn, "auction_id", "x", v)
+
+
+def explained_variance(spark: SparkSession, folder: str, k: int = 15) -> DataFrame:
+    """Share of total input variance carried by each projected component."""
+    design, xn, v = _normalised_projection(spark, folder, k)
+    proj = L.project(xn, "auction_id", "x", v)
+    total = sum(L.column_variances(xn, "x", design.size))
+    comp = L.column_variances(proj, "projection", v.shape[1])
+    rows, cum = [], 0.0
+    for i, var in enumerate(comp):
+        ratio = var / total if total > 0 else 0.0
+        cum += ratio
+        rows.append((i + 1, ratio, cum))
+    return spark.createDataFrame(rows, "component int, explained_variance_ratio double, cumulative_ratio double")
