@@ -163,3 +163,25 @@ def explained_variance(spark: SparkSession, folder: str, k: int = 15) -> DataFra
         cum += ratio
         rows.append((i + 1, ratio, cum))
     return spark.createDataFrame(rows, "component int, explained_variance_ratio double, cumulative_ratio double")
+
+
+# Rebalancing -----------------------------------------------------------------------------
+
+
+def _points(spark: SparkSession, folder: str) -> DataFrame:
+    from bidlens.ml.transforms import dense_point
+    a = auctions(spark, folder)
+    pts = a.select("auction_id", F.when(F.col("click") >= 1, 1).otherwise(0).alias("label"),
+                   dense_point().alias("features"))
+    return checkpoint_table(pts, spark, "points")
+
+
+def smote_oversample(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    from bidlens.ml.resample import smote
+    return smote(_points(spark, folder), 5, seed).drop("_syn_key")
+
+
+def smote_tomek_resample(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    from bidlens.ml.resample import remove_tomek_links, smote
+    over = checkpoint_table(smote(_points(spark, folder), 5, seed), spark, "smote")
+    return remove_tomek_links(over).drop("_syn_key")
