@@ -185,3 +185,15 @@ def smote_tomek_resample(spark: SparkSession, folder: str, seed: int = 42) -> Da
     from bidlens.ml.resample import remove_tomek_links, smote
     over = checkpoint_table(smote(_points(spark, folder), 5, seed), spark, "smote")
     return remove_tomek_links(over).drop("_syn_key")
+
+
+def fit_mlp_classifier(spark: SparkSession, folder: str, hidden=(15, 30, 18)) -> DataFrame:
+    """tanh perceptron with hidden layers 15, 30, 18 scored on held-out auctions."""
+    from bidlens.ml.mlp import fit_mlp
+    design, t = prepared(spark, folder)
+    train = t.filter(~F.col("held_out")).select("x", "label").repartition(spark.sparkContext.defaultParallelism)
+    train = checkpoint_table(train, spark, "mlp-train")
+    model = fit_mlp(train, design.size, hidden)
+    held = t.filter(F.col("held_out"))
+    scores = model.score(held, "auction_id")
+    return _scored(held.select("auction_id", "label").join(scores, "auction_id"))
