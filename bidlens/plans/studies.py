@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from bidlens.ml import design as D
 from bidlens.ml import linalg as L
 from bidlens.ml import models as M
-from bidlens.ml.transforms import index_strings
+from bidlens.ml.transforms import index_strings, normalize_array
+from bidlens.ml.tuning import recursive_elimination
 from bidlens.operators import metrics
 from bidlens.operators import reports as R
 from bidlens.operators.sampling import sample_errors, split_train_test
@@ -133,3 +134,205 @@ def tree_error_retraining(spark: SparkSession, folder: str, target_f1: float = 0
 
 def _vec(col: str):
     return array_to_vector(F.col(col))
+
+
+# Model comparison studies ------------------------------------------------------------
+
+
+def _metric_rows(scored: DataFrame, model: str, split: str) -> DataFrame:
+    """Accuracy, per-class report and confusion counts of one scored split, long form."""
+    acc = scored.agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("value"))
+    rows = [acc.select(F.lit(model).alias("model"), F.lit(split).alias("split"),
+                       F.lit("accuracy").alias("metric"), "value")]
+    rep = metrics.classification_report(scored)
+    for m in ["precision", "recall", "f1"]:
+        rows.append(rep.select(F.lit(model), F.lit(split), F.concat(F.col("name"), F.lit(f" {m}")),
+                               F.col(m)))
+    cm = metrics.confusion_matrix(scored, split=None)
+    for p in ["predicted_0", "predicted_1"]:
+        rows.append(cm.select(F.lit(model), F.lit(split),
+                              F.concat(F.lit("label "), F.col("label").cast("string"), F.lit(f" {p}")),
+                              F.col(p).cast("double")))
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.union(r)
+    return out
+
+
+def _reduced(spark: SparkSession, folder: str, k: int, seed: int):
+    """Split 5% validation, 15% test, rest train; SVD of normalised rows fitted on train."""
+    a = D.labelled(auctions(spark, folder))
+    design = D.fit_design(a)
+    outer = split_train_test(a, 0.05, seed, salt="validation")
+    inner = split_train_test(outer.filter(F.col("split") == "train").drop("split"), 0.15, seed, salt="test")
+    parts = outer.filter(F.col("split") == "test").withColumn("split", F.lit("validation")).unionByName(inner)
+    rows = parts.select("auction_id", F.col("label").cast("int").alias("label"), "split",
+                        normalize_array(D.feature_array(design)).alias("x"))
+    rows = checkpoint_table(rows, spark, "study-rows")
+    _, v = L.svd_from_gram(L.gram_matrix(rows.filter(F.col("split") == "train"), "x", design.size),
+                           min(k, design.size))
+    proj = L.project(rows, "auction_id", "x", v, out="p")
+    reduced = (rows.select("auction_id", "label", "split").join(proj, "auction_id")
+               .select("auction_id", "label", "split", normalize_array(F.col("p")).alias("features")))
+    return checkpoint_table(reduced, spark, "study-reduced"), v.shape[1]
+
+
+def five_model_comparison(spark: SparkSession, folder: str, seed: int = 42, boost_rounds: int = 25) -> DataFrame:
+    """Linear SVM, feature-eliminated logistic, AdaBoost, Gaussian NB and MLP on one split.
+
+    Features are the 15 leading SVD components of L2-normalised design rows
+    (fitted on training rows), normalised again; training rows are
+    rebalanced with SMOTE then Tomek-link cleaning.  Reports accuracy on
+    train, test and validation, and per-class metrics and confusion counts.
+    """
+    from pyspark.ml.classification import NaiveBayes
+
+    from bidlens.ml.mlp import fit_mlp
+    from bidlens.ml.resample import remove_tomek_links, smote
+
+    data, k = _reduced(spark, folder, 15, seed)
+    train = data.filter(F.col("split") == "train").select("auction_id", "label", "features")
+    balanced = remove_tomek_links(checkpoint_table(smote(train, 5, seed), spark, "study-smote"))
+    balanced = checkpoint_table(balanced.select(
+        F.coalesce(F.col("auction_id"), F.concat(F.lit("~"), F.col("_syn_key"))).alias("auction_id"),
+        F.col("label").cast("double").alias("label"), F.col("features").alias("x")), spark, "study-balanced")
+    fit_rows = balanced.withColumn("features", _vec("x"))
+    evals = {s: data.filter(F.col("split") == s).select("auction_id", F.col("label").cast("double").alias("label"),
+                                                         F.col("features").alias("x"))
+                 .withColumn("features", _vec("x")) for s in ["train", "test", "validation"]}
+
+    def as_scored(df, score_col="score", threshold=0.5, strict=False):
+        pred = (F.col(score_col) > threshold) if strict else (F.col(score_col) >= threshold)
+        return df.select("auction_id", F.col("label").cast("int").alias("label"), pred.cast("int").alias("prediction"))
+
+    svm = M.fit_linear_svm(fit_rows)
+    ranks = dict(recursive_elimination(balanced.select("label", "x"), [f"c{i}" for i in range(k)]))
+    keep = [i for i in range(k) if ranks[f"c{i}"] == 1]
+
+    def sliced(df):
+        return df.withColumn("features", _vec_of("x", keep))
+
+    rfe = M.fit_logistic(with_weights(sliced(fit_rows)), weight="weight")
+    boost = M.fit_adaboost(fit_rows, rounds=boost_rounds)
+    nb = NaiveBayes(modelType="gaussian").fit(fit_rows)
+    mlp = fit_mlp(balanced, k, (15, 30, 18), max_iter=200)
+    parts = []
+    for split, df in evals.items():
+        parts.append(_metric_rows(as_scored(M.positive_margin(svm, df), threshold=0.0, strict=True), "linear_svm", split))
+        parts.append(_metric_rows(as_scored(M.positive_probability(rfe, sliced(df))), "rfe_logistic", split))
+        parts.append(_metric_rows(as_scored(boost.score(df), strict=True), "adaboost", split))
+        parts.append(_metric_rows(as_scored(M.positive_probability(nb, df)), "gaussian_nb", split))
+        mlp_scores = df.select("auction_id", "label").join(mlp.score(df, "auction_id"), "auction_id")
+        parts.append(_metric_rows(as_scored(mlp_scores), "mlp", split))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.union(p)
+    return out
+
+
+def with_weights(df: DataFrame) -> DataFrame:
+    from bidlens.ml.transforms import with_class_weight
+    return with_class_weight(df, "label", "weight")
+
+
+def _vec_of(col: str, idx: list[int]):
+    return array_to_vector(F.array(*[F.col(col)[i] for i in idx]))
+
+
+def mlp_error_retraining(spark: SparkSession, folder: str, target_f1: float = 0.4, max_rounds: int = 10,
+                         seed: int = 1234, epochs: int = 50) -> DataFrame:
+    """Error-driven retraining around a tanh MLP trained after SMOTE oversampling.
+
+    Same loop as :func:`tree_error_retraining`: 30% pool, F1 of the positive
+    class on the pool per round, 10% of false negatives and 20% of false
+    positives moved into training; each round's MLP trains at most
+    ``epochs`` epochs.
+    """
+    from bidlens.ml.mlp import fit_mlp
+    from bidlens.ml.resample import smote
+
+    a = D.labelled(auctions(spark, folder))
+    design = D.fit_design(a)
+    data = split_train_test(a, 0.3, seed, salt="pool").select(
+        "auction_id", F.col("label").cast("int").alias("label"), "split", D.feature_array(design).alias("features"))
+    data = checkpoint_table(data, spark, "mlp-retrain")
+    train = data.filter(F.col("split") == "train").drop("split")
+    pool = data.filter(F.col("split") == "test").drop("split")
+    over = smote(train, 5, seed).select(F.col("label").cast("double").alias("label"), F.col("features").alias("x"))
+    fit_rows = checkpoint_table(over, spark, "mlp-retrain-smote")
+    out = []
+    for r in range(1, max_rounds + 1):
+        model = fit_mlp(fit_rows, design.size, (15, 30, 18), max_iter=epochs, seed=r)
+        scores = model.score(pool.withColumn("x", F.col("features")), "auction_id")
+        scored = pool.select("auction_id", "label").join(scores, "auction_id").select(
+            "auction_id", "label", (F.col("score") >= 0.5).cast("int").alias("prediction"))
+        f1 = metrics.positive_f1(scored, split=None).first()["f1"]
+        out.append((r, float(f1), train.count(), pool.count()))
+        if f1 >= target_f1 or r == max_rounds:
+            break
+        moved = sample_errors(scored, 0.1, 0.2, seed + r).select("auction_id")
+        gained = pool.join(moved, "auction_id", "left_semi")
+        train = checkpoint_table(train.unionByName(gained), spark, "mlp-retrain-train")
+        fit_rows = checkpoint_table(fit_rows.unionByName(gained.select(
+            F.col("label").cast("double").alias("label"), F.col("features").alias("x"))), spark, "mlp-retrain-fit")
+        pool = checkpoint_table(pool.join(moved, "auction_id", "left_anti"), spark, "mlp-retrain-pool")
+    return spark.createDataFrame(out, "round int, f1 double, train_rows bigint, pool_rows bigint")
+
+
+def logistic_click_study(spark: SparkSession, folder: str, seed: int = 42,
+                         grid_c=(1.0, 100.0, 10_000.0)) -> DataFrame:
+    """Logistic study: profile, encode, reduce, split, fit, oversample, refit, tune, report.
+
+    Returns (stage, metric, value): level profile summary, explained
+    variance of the 20 components, then test accuracy, positive F1 and AUC
+    of the plain fit, the fit after SMOTE and the tuned fit (a reduced grid
+    of C values with l2, chosen by five stratified folds on training rows).
+    """
+    from bidlens.ml.resample import smote
+    from bidlens.ml.tuning import grid_search_logistic
+    from bidlens.operators.profile import profile_cardinality
+    from bidlens.operators.sampling import stratified_folds
+
+    a = D.labelled(auctions(spark, folder))
+    prof = profile_cardinality(a).groupBy("kind").count().collect()
+    rows = [("profile", f"columns_{r['kind']}", float(r["count"])) for r in prof]
+    design = D.fit_design(a)
+    base = split_train_test(a, 0.33, seed, salt="study").select(
+        "auction_id", F.col("label").cast("int").alias("label"), "split",
+        normalize_array(D.feature_array(design)).alias("x"))
+    base = checkpoint_table(base, spark, "logit-study")
+    tr = base.filter(F.col("split") == "train")
+    k = min(20, design.size)
+    _, v = L.svd_from_gram(L.gram_matrix(tr, "x", design.size), k)
+    proj = L.project(base, "auction_id", "x", v, out="features")
+    total = sum(L.column_variances(tr, "x", design.size))
+    comp = L.column_variances(L.project(tr, "auction_id", "x", v), "projection", k)
+    rows.append(("svd", "explained_variance", float(sum(comp) / total) if total else 0.0))
+    data = checkpoint_table(base.select("auction_id", "label", "split").join(proj, "auction_id"), spark, "logit-proj")
+    train = data.filter(F.col("split") == "train")
+    test = data.filter(F.col("split") == "test").withColumn("label", F.col("label").cast("double")) \
+               .withColumn("features", _vec("features"))
+
+    def report(stage, model):
+        s = M.positive_probability(model, test).select(
+            "auction_id", F.col("label").cast("int").alias("label"), "score",
+            (F.col("score") >= 0.5).cast("int").alias("prediction"))
+        acc = s.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
+        f1 = metrics.positive_f1(s, split=None).first()["f1"]
+        rows.extend([(stage, "test_accuracy", float(acc)), (stage, "test_positive_f1", float(f1)),
+                     (stage, "test_auc", float(metrics.roc_auc_value(s) or float("nan")))])
+
+    plain = train.withColumn("label", F.col("label").cast("double")).withColumn("features", _vec("features"))
+    report("plain", M.fit_logistic(plain))
+    over = smote(train.select("auction_id", "label", "features"), 5, seed)
+    over = checkpoint_table(over.select(F.col("label").cast("double").alias("label"), "features"),
+                            spark, "logit-smote").withColumn("features", _vec("features"))
+    report("smote", M.fit_logistic(over))
+    folds = stratified_folds(train.select("auction_id", "label", "features"), 5, seed)
+    folds = checkpoint_table(folds, spark, "logit-folds").withColumn("label", F.col("label").cast("double")) \
+        .withColumn("features", _vec("features"))
+    grid = grid_search_logistic(folds, penalties=["l2"], cs=list(grid_c), max_iters=[100])
+    best = next(r for r in grid if r["best"])
+    rows.append(("tuned", "best_C", best["C"]))
+    report("tuned", M.fit_logistic(plain, best["C"], "l2", 100))
+    return spark.createDataFrame(rows, "stage string, metric string, value double")
