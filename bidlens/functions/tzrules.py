@@ -109,12 +109,12 @@ def with_converted_time(df: DataFrame, ts_col: str, target_rules_col: str, out_c
     null rules or time give null.
     """
     spark = df.sparkSession
-    # One row: the source zone's rules as data, not as a literal in every row's expression.
+    # The source zone's rules as a scalar subquery, not a literal in every row's expression.
     src = spark.createDataFrame([(zone_rules(source),)],
                                 T.StructType([T.StructField("_tz_src", RULES_TYPE)]))
     tgt = F.col(target_rules_col)
     mu = F.lit(1_000_000)
-    out = (df.crossJoin(F.broadcast(src))
+    out = (df.withColumn("_tz_src", src.select("_tz_src").scalar())
              .withColumn("_tz_us", wall_micros(F.col(ts_col)))
              .withColumn("_tz_oa", _offset_at(F.col("_tz_src"), F.floor(F.col("_tz_us") / mu)))
              .withColumn("_tz_utc", F.col("_tz_us") - _offset_at(

@@ -55,14 +55,14 @@ def split_creative_size(df: DataFrame, col: str = "creative_size") -> DataFrame:
 
 def standardize(df: DataFrame, cols: list[str]) -> DataFrame:
     """Z-score with the population deviation; constant columns give 0, null stays null."""
-    stats = df.agg(*[F.avg(c).alias(f"_m_{c}") for c in cols],
-                   *[F.stddev_pop(c).alias(f"_s_{c}") for c in cols])
-    out = df.crossJoin(F.broadcast(stats))
+    stats = df.select(F.struct(*[F.avg(c).alias(f"m_{c}") for c in cols],
+                               *[F.stddev_pop(c).alias(f"s_{c}") for c in cols])).scalar()
+    out = df
     for c in cols:
-        m, s = F.col(f"_m_{c}"), F.col(f"_s_{c}")
+        m, s = stats[f"m_{c}"], stats[f"s_{c}"]
         out = out.withColumn(c, F.when(F.col(c).isNull(), None)
                              .when(s == 0, F.lit(0.0)).otherwise((F.col(c) - m) / s))
-    return out.drop(*[f"_m_{c}" for c in cols], *[f"_s_{c}" for c in cols])
+    return out
 
 
 def normalize_array(arr: Column) -> Column:

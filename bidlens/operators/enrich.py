@@ -149,18 +149,17 @@ def build_report_table(auctions: DataFrame, zones: DataFrame, countries: DataFra
     ``auctions`` must carry ``app_site_name``.  Click is 0/1; country, local
     hour and French weekday come from the zone lookup; the device type name
     from a bounded broadcast of ``device_types``; the price band's top label
-    uses the maximum price rounded half up, a one-row aggregate joined back.
+    uses the maximum price rounded half up, a scalar subquery.
     """
     located = locate(auctions, zones, countries)
     local = with_local_time(located)
     dt = bounded_broadcast(device_types.select("device_type", "device_type_name")
                            .dropDuplicates(["device_type"]), 100_000, "device types")
     with_names = local.join(dt, "device_type", "left")
-    top = auctions.agg(F.max("win_price").alias("_max"))
-    top = top.select(F.concat(F.lit("30-"), F.round(F.col("_max"), 0).cast("long").cast("string"))
-                     .alias("_top"))
-    out = with_names.crossJoin(F.broadcast(top))
-    return out.select(
+    # A scalar subquery: Catalyst drops it when no report reads the price band.
+    top = auctions.select(F.concat(F.lit("30-"), F.round(F.max("win_price"), 0).cast("long").cast("string"))
+                          ).scalar()
+    return with_names.select(
         "auction_id",
         F.when(F.col("click") >= 1, 1).otherwise(0).alias("click"),
         "Country_name",
@@ -169,5 +168,5 @@ def build_report_table(auctions: DataFrame, zones: DataFrame, countries: DataFra
         weekday_name(F.col("Timestamp")).alias("day"),
         "os", "device_type_name", "device_make", "app_site_name", "creative_size",
         "win_price",
-        price_band(F.col("win_price"), F.col("_top")).alias("win_interval"),
+        price_band(F.col("win_price"), top).alias("win_interval"),
     )

@@ -60,17 +60,17 @@ def top_n_share(df: DataFrame, column: str, n: int = 5) -> DataFrame:
 def campaign_coverage(logs: DataFrame, n: int = 50, types=TRACKED_EVENT_TYPES) -> DataFrame:
     """Tracked rows, the ``n`` largest campaigns, their shares and joint coverage."""
     tracked = logs.filter(F.col("event_type").isin(list(types)))
-    total = tracked.agg(F.count(F.lit(1)).alias("_N"))
+    total = tracked.select(F.count(F.lit(1))).scalar()
     top = (tracked.filter(F.col("mediaplan_id").isNotNull()).groupBy("mediaplan_id")
            .agg(F.count(F.lit(1)).alias("rows"))
            .orderBy(F.desc("rows"), "mediaplan_id").limit(n))
     w = Window.orderBy(F.desc("rows"), "mediaplan_id")
     ranked = (top.withColumn("rank", F.row_number().over(w).cast("int"))
               .withColumn("_cov", F.sum("rows").over(Window.partitionBy())))
-    return (ranked.crossJoin(F.broadcast(total))
+    return (ranked
             .select("rank", "mediaplan_id", "rows",
-                    (F.lit(100.0) * F.col("rows") / F.col("_N")).alias("share_pct"),
-                    (F.lit(100.0) * F.col("_cov") / F.col("_N")).alias("top_coverage_pct"))
+                    (F.lit(100.0) * F.col("rows") / total).alias("share_pct"),
+                    (F.lit(100.0) * F.col("_cov") / total).alias("top_coverage_pct"))
             .orderBy("rank"))
 
 

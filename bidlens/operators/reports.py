@@ -3,8 +3,8 @@
 ``clicks = sum(click)`` and ``wins = count(*)``.  A ``country`` argument of
 ``'All'`` keeps every row, an ISO3 code keeps that country.  Every report is
 a grouped aggregate (map-side combined); shares divide by a total that is
-either a one-row aggregate joined back or a window over the already
-aggregated, small group table.
+either a scalar subquery or a window over the already aggregated, small
+group table.
 """
 
 from __future__ import annotations
@@ -27,8 +27,9 @@ def filter_country(report: DataFrame, country: str = "All") -> DataFrame:
     return report.filter(F.col("country_code") == F.lit(country))
 
 
-def _total_clicks(report: DataFrame) -> DataFrame:
-    return report.agg(F.sum("click").cast("long").alias("_T"))
+def _total_clicks(report: DataFrame):
+    """Total clicks as a scalar subquery column."""
+    return report.select(F.sum("click").cast("long")).scalar()
 
 
 def total_clicks(report: DataFrame) -> DataFrame:
@@ -40,9 +41,8 @@ def click_share_by_country_hour(report: DataFrame, country: str = "All") -> Data
     keys = ["Country_name", "country_code", "Timestamp_hour"]
     g = (filter_country(report, country).groupBy(*keys)
          .agg(F.sum("click").cast("long").alias("clicks"), F.count(F.lit(1)).alias("wins")))
-    g = g.crossJoin(F.broadcast(_total_clicks(report)))
     return (g.select(*keys, "clicks", "wins",
-                     percent_of_ratio(F.col("clicks"), F.col("_T"), 4).alias("click_share_pct"))
+                     percent_of_ratio(F.col("clicks"), _total_clicks(report), 4).alias("click_share_pct"))
             .orderBy(*keys))
 
 
@@ -126,9 +126,8 @@ def click_share_by_country(report: DataFrame) -> DataFrame:
     g = (report.groupBy(*keys)
          .agg(F.sum("click").cast("long").alias("clicks"), F.count(F.lit(1)).alias("wins"))
          .filter(F.col("clicks") > 0))
-    g = g.crossJoin(F.broadcast(_total_clicks(report)))
     return (g.select(*keys, "clicks", "wins",
-                     percent_of_ratio(F.col("clicks"), F.col("_T"), 3).alias("click_share_pct"))
+                     percent_of_ratio(F.col("clicks"), _total_clicks(report), 3).alias("click_share_pct"))
             .orderBy(F.desc("clicks"), F.asc_nulls_last("country_code")))
 
 
@@ -137,9 +136,8 @@ def country_click_map(report: DataFrame, countries: DataFrame) -> DataFrame:
     stats = (report.filter(F.col("country_code").isNotNull()).groupBy("country_code")
              .agg(F.sum("click").cast("long").alias("clicks"), F.count(F.lit(1)).alias("wins"))
              .filter(F.col("clicks") > 0))
-    stats = stats.crossJoin(F.broadcast(_total_clicks(report)))
     stats = stats.select("country_code", "clicks", "wins",
-                         percent_of_ratio(F.col("clicks"), F.col("_T"), 3).alias("click_share_pct"))
+                         percent_of_ratio(F.col("clicks"), _total_clicks(report), 3).alias("click_share_pct"))
     joined = countries.join(stats, countries["ISO3"] == stats["country_code"], "left")
     return (joined.select("ISO3", "NAME",
                           population_millions(F.col("POP2005")).alias("population_millions"),
