@@ -19,12 +19,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-RULES_TYPE = T.ArrayType(T.StructType([T.StructField("s", T.LongType()),
-                                       T.StructField("o", T.IntegerType())]))
-FIRST_YEAR, LAST_YEAR = 2010, 2040
-# Longest rules array any zone can have in that window (two changes a year at most).
-MAX_RULES = 2 * (LAST_YEAR - FIRST_YEAR) + 2
+# A zone's offset history, one entry per week from FIRST_YEAR: the offset at
+# the week's start, the UTC second of a change inside the week (or a far
+# future value) and the offset after it.  Lookups are one array index.
+RULES_TYPE = T.ArrayType(T.StructType([T.StructField("o0", T.IntegerType()),
+                                       T.StructField("s", T.LongType()),
+                                       T.StructField("o1", T.IntegerType())]))
+FIRST_YEAR, LAST_YEAR = 2000, 2050
+WEEK = 7 * 86400
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+ORIGIN = int((dt.datetime(FIRST_YEAR, 1, 1, tzinfo=dt.timezone.utc) - _EPOCH).total_seconds())
+N_WEEKS = int((dt.datetime(LAST_YEAR, 1, 1, tzinfo=dt.timezone.utc) - _EPOCH).total_seconds() - ORIGIN) // WEEK
+NO_CHANGE = 1 << 62
 
 
 @lru_cache(maxsize=None)
@@ -47,46 +53,41 @@ def _offset(z, t: int) -> int:
 
 
 @lru_cache(maxsize=None)
-def zone_rules(name: str, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR):
-    """Sorted ``[(utc_start_seconds, offset_seconds)]`` of ``name``; None if unknown."""
+def zone_rules(name: str):
+    """Weekly ``[(offset_at_start, change_second, offset_after)]`` of ``name``; None if unknown.
+
+    Zones change their offset at most once in any week.
+    """
     z = _zone(name)
     if z is None:
         return None
-    start = int((dt.datetime(first_year, 1, 1, tzinfo=dt.timezone.utc) - _EPOCH).total_seconds())
-    end = int((dt.datetime(last_year, 1, 1, tzinfo=dt.timezone.utc) - _EPOCH).total_seconds())
-    step = 2 * 86400
-    rules = [(-(1 << 62), _offset(z, start))]
-    prev_t, prev_o = start, rules[0][1]
-    t = start + step
-    while t <= end:
-        o = _offset(z, t)
-        if o != prev_o:
-            lo, hi = prev_t, t
+    out = []
+    t = ORIGIN
+    o_start = _offset(z, t)
+    for _ in range(N_WEEKS):
+        o_end = _offset(z, t + WEEK)
+        if o_end == o_start:
+            out.append((o_start, NO_CHANGE, o_start))
+        else:
+            lo, hi = t, t + WEEK
             while hi - lo > 1:
                 mid = (lo + hi) // 2
-                if _offset(z, mid) == prev_o:
+                if _offset(z, mid) == o_start:
                     lo = mid
                 else:
                     hi = mid
-            rules.append((hi, o))
-            prev_o = o
-        prev_t = t
-        t += step
-    return rules
-
-
-def _offset_at(rules: Column, utc_seconds: Column, width: int = MAX_RULES) -> Column:
-    """Offset in force at ``utc_seconds``: the last rule whose start is not after it.
-
-    A CASE chain over indexed elements keeps the lookup inside generated
-    code (a higher-order ``filter`` would run interpreted, row by row).
-    """
-    expr = None
-    for i in range(width - 1, -1, -1):
-        r = F.get(rules, i)
-        cond = r["s"] <= utc_seconds
-        expr = F.when(cond, r["o"]) if expr is None else expr.when(cond, r["o"])
-    return expr
+            out.append((o_start, hi, o_end))
+        t += WEEK
+        o_start = o_end
+    return out
+
+
+def _offset_at(rules: Column, utc_seconds: Column) -> Column:
+    """Offset in force at ``utc_seconds``: index the week, then compare with its change."""
+    week = F.least(F.greatest(F.floor((utc_seconds - F.lit(ORIGIN)) / F.lit(WEEK)), F.lit(0)),
+                   F.lit(N_WEEKS - 1)).cast("int")
+    entry = F.get(rules, week)
+    return F.when(utc_seconds >= entry["s"], entry["o1"]).otherwise(entry["o0"])
 
 
 def wall_micros(ts: Column) -> Column:

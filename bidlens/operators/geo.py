@@ -89,12 +89,6 @@ def zone_cells(zones: DataFrame, countries: DataFrame | None = None,
     if len(meta) > MAX_ZONE_NAMES:
         raise ValueError("too many distinct zone names for a rules table")
     n_cells = int(sum(r["n"] or 0 for r in meta))
-    spark = zones.sparkSession
-    rules = spark.createDataFrame([(r["zone_name"], zone_rules(r["zone_name"])) for r in meta
-                                   if r["zone_name"] is not None],
-                                  T.StructType([T.StructField("zone_name", T.StringType()),
-                                                T.StructField("zone_rules", RULES_TYPE)]))
-    z = z.join(F.broadcast(rules), "zone_name", "left")
     if countries is not None:
         lk = country_lookup(countries)
         z = z.join(F.broadcast(lk), z["country_name"] == lk["name"], "left").drop("name")
@@ -103,10 +97,19 @@ def zone_cells(zones: DataFrame, countries: DataFrame | None = None,
              .withColumn("first_language", F.lit(None).cast("string"))
     cells = (z.withColumn("_cx", F.explode(F.sequence("_x0", "_x1")))
               .withColumn("_cy", F.explode(F.sequence("_y0", "_y1"))))
-    zone = F.struct("zone_id", "zone_name", "country_name", "ISO3", "first_language", "zone_rules", "ring")
+    zone = F.struct("zone_id", "zone_name", "country_name", "ISO3", "first_language", "ring")
     table = (cells.groupBy("_cx", "_cy")
              .agg(F.array_sort(F.collect_list(zone)).alias("candidates")))
-    return table, n_cells
+    return table, n_cells, [r["zone_name"] for r in meta if r["zone_name"] is not None]
+
+
+def zone_rules_table(zones: DataFrame, names: list[str]) -> DataFrame:
+    """``zone_id`` -> weekly UTC offset history, one row per zone (a dimension-sized table)."""
+    spark = zones.sparkSession
+    rules = spark.createDataFrame([(n, zone_rules(n)) for n in names],
+                                  T.StructType([T.StructField("zone_name", T.StringType()),
+                                                T.StructField("zone_rules", RULES_TYPE)]))
+    return zones.select("zone_id", "zone_name").join(F.broadcast(rules), "zone_name").select("zone_id", "zone_rules")
 
 
 def locate(df: DataFrame, zones: DataFrame, countries: DataFrame | None = None,
@@ -118,22 +121,23 @@ def locate(df: DataFrame, zones: DataFrame, countries: DataFrame | None = None,
     ``first_language`` and ``zone_rules`` (UTC offset history); all null when no ring contains the point or a
     coordinate is null.  Row count is unchanged.
     """
-    cells, n_cells = zone_cells(zones, countries, cell_deg)
+    cells, n_cells, names = zone_cells(zones, countries, cell_deg)
     if n_cells <= MAX_BROADCAST_CELLS:
         cells = F.broadcast(cells)
     x, y = F.col(lon), F.col(lat)
     keyed = df.withColumn("_cx", _cell(x, cell_deg, 180.0)).withColumn("_cy", _cell(y, cell_deg, 90.0))
     joined = keyed.join(cells, ["_cx", "_cy"], "left")
     hit = F.get(F.filter(F.col("candidates"), lambda c: ring_contains(c["ring"], x, y)), 0)
-    return (joined.withColumn("_zone", hit)
+    located = (joined.withColumn("_zone", hit)
             .drop("_cx", "_cy", "candidates")
             .withColumn("zone_id", F.col("_zone.zone_id"))
             .withColumn("zone_name", F.col("_zone.zone_name"))
             .withColumn("Country_name", F.col("_zone.country_name"))
             .withColumn("ISO3", F.col("_zone.ISO3"))
             .withColumn("first_language", F.col("_zone.first_language"))
-            .withColumn("zone_rules", F.col("_zone.zone_rules"))
             .drop("_zone"))
+    # One row per zone: the offset history joins on zone_id, a broadcast of the zones' size.
+    return located.join(F.broadcast(zone_rules_table(zones, names)), "zone_id", "left")
 
 
 def with_zone_parts(df: DataFrame, zone_col: str = "zone_name") -> DataFrame:
