@@ -3,8 +3,8 @@
 ``clicks = sum(click)`` and ``wins = count(*)``.  A ``country`` argument of
 ``'All'`` keeps every row, an ISO3 code keeps that country.  Every report is
 a grouped aggregate (map-side combined); shares divide by a total that is
-either a scalar subquery or a window over the already aggregated, small
-group table.
+a window over the already aggregated group table, whose size is bounded by
+the number of groups (countries x hours at most), never by the rows.
 """
 
 from __future__ import annotations
@@ -27,22 +27,24 @@ def filter_country(report: DataFrame, country: str = "All") -> DataFrame:
     return report.filter(F.col("country_code") == F.lit(country))
 
 
-def _total_clicks(report: DataFrame):
-    """Total clicks as a scalar subquery column."""
-    return report.select(F.sum("click").cast("long")).scalar()
-
-
 def total_clicks(report: DataFrame) -> DataFrame:
     return report.agg(F.coalesce(F.sum("click"), F.lit(0)).cast("long").alias("total_clicks"))
 
 
 def click_share_by_country_hour(report: DataFrame, country: str = "All") -> DataFrame:
-    """Clicks, wins and share of all clicks (T before the filter) per country and hour."""
+    """Clicks, wins and share of all clicks (T before the filter) per country and hour.
+
+    Groups are aggregated over all rows; T is a sum over that small group
+    table, and the country filter applies afterwards, so the fact rows are
+    read once.
+    """
     keys = ["Country_name", "country_code", "Timestamp_hour"]
-    g = (filter_country(report, country).groupBy(*keys)
-         .agg(F.sum("click").cast("long").alias("clicks"), F.count(F.lit(1)).alias("wins")))
+    g = report.groupBy(*keys).agg(F.sum("click").cast("long").alias("clicks"),
+                                  F.count(F.lit(1)).alias("wins"))
+    total = F.sum("clicks").over(Window.partitionBy())
+    g = filter_country(g.withColumn("_T", total), country)
     return (g.select(*keys, "clicks", "wins",
-                     percent_of_ratio(F.col("clicks"), _total_clicks(report), 4).alias("click_share_pct"))
+                     percent_of_ratio(F.col("clicks"), F.col("_T"), 4).alias("click_share_pct"))
             .orderBy(*keys))
 
 
@@ -123,21 +125,22 @@ def click_share_by_price_band(report: DataFrame, country: str = "All") -> DataFr
 
 def click_share_by_country(report: DataFrame) -> DataFrame:
     keys = ["Country_name", "country_code"]
-    g = (report.groupBy(*keys)
-         .agg(F.sum("click").cast("long").alias("clicks"), F.count(F.lit(1)).alias("wins"))
-         .filter(F.col("clicks") > 0))
+    g = report.groupBy(*keys).agg(F.sum("click").cast("long").alias("clicks"),
+                                  F.count(F.lit(1)).alias("wins"))
+    g = g.withColumn("_T", F.sum("clicks").over(Window.partitionBy())).filter(F.col("clicks") > 0)
     return (g.select(*keys, "clicks", "wins",
-                     percent_of_ratio(F.col("clicks"), _total_clicks(report), 3).alias("click_share_pct"))
+                     percent_of_ratio(F.col("clicks"), F.col("_T"), 3).alias("click_share_pct"))
             .orderBy(F.desc("clicks"), F.asc_nulls_last("country_code")))
 
 
 def country_click_map(report: DataFrame, countries: DataFrame) -> DataFrame:
     """Every country with its clicks, wins, click share, population and map class."""
-    stats = (report.filter(F.col("country_code").isNotNull()).groupBy("country_code")
+    stats = (report.groupBy("country_code")
              .agg(F.sum("click").cast("long").alias("clicks"), F.count(F.lit(1)).alias("wins"))
-             .filter(F.col("clicks") > 0))
+             .withColumn("_T", F.sum("clicks").over(Window.partitionBy()))
+             .filter(F.col("country_code").isNotNull() & (F.col("clicks") > 0)))
     stats = stats.select("country_code", "clicks", "wins",
-                         percent_of_ratio(F.col("clicks"), _total_clicks(report), 3).alias("click_share_pct"))
+                         percent_of_ratio(F.col("clicks"), F.col("_T"), 3).alias("click_share_pct"))
     joined = countries.join(stats, countries["ISO3"] == stats["country_code"], "left")
     return (joined.select("ISO3", "NAME",
                           population_millions(F.col("POP2005")).alias("population_millions"),
