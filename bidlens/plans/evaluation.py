@@ -1,6 +1,6 @@
-"""Evaluation jobs on a reference scored table built from the auctions.
+"""Evaluation jobs on a scored table built from the auctions with a fixed score.
 
-The reference score ``least(floor(win_price), 20) / 20`` is fixed and has
+The score ``least(floor(win_price), 20) / 20`` is fixed and has
 ties on purpose, so every metric has an exact expected value.  Auctions
 logged before 2026-11-22 form the ``train`` split, the rest (and rows
 without time) ``test``.

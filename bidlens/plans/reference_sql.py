@@ -4,7 +4,7 @@ Each query's SQL lives in ``sql/<query>.sql`` and may read the views
 ``tracking_log``, ``zones``, ``countries``, ``device_types`` and
 ``api_responses`` plus the shared definitions ``auctions`` (the cleaned
 auctions table), ``located`` (auctions with zone and local time),
-``report_rows`` (the report table) and ``scored`` (reference scores).
+``report_rows`` (the report table) and ``scored`` (fixed benchmark scores).
 :func:`reference_sql` prepends the definitions a query uses.
 """
 

@@ -2,7 +2,7 @@
 
 State lives in Structured Streaming's checkpointed state store, so a
 restart resumes without loss or double counting.  No watermark is set: the
-contract is that no row is ever dropped for lateness, so per-key state is
+rule is that no row is ever dropped for lateness, so per-key state is
 kept for the life of the stream (use the RocksDB state store provider for
 large state).  Changes leave each micro-batch as upserts keyed by the
 group key, written by ``foreachBatch`` into a changelog partitioned by
