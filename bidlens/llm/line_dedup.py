@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.llm.rows import map_rows
+from bidlens.session import checkpoint_table
 
 
 def line_keys(text: str | None) -> list[int]:
@@ -40,7 +41,8 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 10, id: str = "doc_i
 
     Other columns are kept; columns already named so are replaced.
     """
-    frequent = frequent_lines(docs, text, min_documents)
+    # stored, so that the join below can split the documents of a very common line over tasks
+    frequent = checkpoint_table(frequent_lines(docs, text, min_documents), docs.sparkSession, "frequent-lines")
     found = map_rows(docs.select(id, text), lambda: lambda i, t: ((i, k) for k in {*line_keys(t)} - {0}),
                      f"__id {docs.schema[id].dataType.simpleString()}, __line long")
     shared = found.join(frequent, "__line").groupBy("__id").agg(F.collect_set("__line").alias("__shared"))
