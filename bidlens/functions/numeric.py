@@ -22,7 +22,7 @@ def ratio_half_up(num: Column, den: Column, digits: int) -> Column:
     scale = 10 ** digits
     n = num.cast("long")
     d = den.cast("long")
-    q = F.floor((F.lit(2 * scale) * n + d) / (F.lit(2) * d))
+    q = F.call_function("div", F.lit(2 * scale) * n + d, F.nullif(F.lit(2) * d, F.lit(0)))
     return F.when(d > 0, q / F.lit(float(scale)))
 
 
@@ -36,7 +36,7 @@ def percent_of_ratio(num: Column, den: Column, digits: int) -> Column:
     scale = 10 ** digits
     n = num.cast("long")
     d = den.cast("long")
-    q = F.floor((F.lit(2 * scale) * n + d) / (F.lit(2) * d))
+    q = F.call_function("div", F.lit(2 * scale) * n + d, F.nullif(F.lit(2) * d, F.lit(0)))
     return F.when(d > 0, q / F.lit(float(10 ** (digits - 2))))
 
 

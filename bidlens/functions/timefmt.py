@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Weekday names used by the reports, Monday first.
 WEEKDAYS_FR = ["Lundi", "Mardi", "Mercredi", "Jeudi", "Vendredi", "Samedi", "Dimanche"]
 
-SCHEDULE_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+SCHEDULE_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def parse_schedule(text: Column) -> Column:

@@ -7,6 +7,8 @@ built without shuffling auction rows.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,6 +93,20 @@ def category_vocabulary(df: DataFrame, col: str = "site_or_app_categories") -> l
     return [r["t"] for r in rows]
 
 
+def category_flag_names(vocabulary: list[str]) -> dict[str, str]:
+    """A column name for each token: ``category_`` and the token.
+
+    Column names ignore case, so of tokens that differ only in case all but
+    the first get a number.
+    """
+    seen, names = Counter(), {}
+    for token in vocabulary:
+        n = seen[token.lower()]
+        names[token] = f"category_{token}" + (f"#{n + 1}" if n else "")
+        seen[token.lower()] += 1
+    return names
+
+
 def category_flags(df: DataFrame, vocabulary: list[str],
                    col: str = "site_or_app_categories") -> DataFrame:
     """One 0/1 column per vocabulary token; null categories give null flags.
@@ -99,12 +115,8 @@ def category_flags(df: DataFrame, vocabulary: list[str],
     fitted vocabulary is reused on new rows and no shuffle is needed.
     """
     toks = category_tokens(F.col(col))
-    flags = {t: F.when(F.col(col).isNotNull(), F.array_contains(toks, F.lit(t)).cast("int"))
-             for t in vocabulary}
-    clash = {t.lower() for t in vocabulary} & {c.lower() for c in df.columns}
-    if clash:
-        raise ValueError(f"category tokens collide with columns: {sorted(clash)}")
-    return df.withColumns(flags)
+    return df.withColumns({name: F.when(F.col(col).isNotNull(), F.array_contains(toks, F.lit(t)).cast("int"))
+                           for t, name in category_flag_names(vocabulary).items()})
 
 
 def locate_auctions(auctions: DataFrame, zones: DataFrame,
@@ -131,11 +143,12 @@ def build_features(auctions: DataFrame, zones: DataFrame, countries: DataFrame,
     enriched = with_os_label(enriched)
     enriched = with_date_parts(enriched)
     enriched = with_campaign_spans(enriched)
+    flags = [f"`{name.replace('`', '``')}`" for name in category_flag_names(vocabulary).values()]
     base = ["auction_id", "click", "exchange", "app_or_site", "has_gps", "device_type",
             "connection_type", "creative_size", "has_ifa", "win_price", "win_price_loc",
             "bidder_name"]
     tail = ["Device_language", "Country_language", "Device_lg_Equals_country_lg",
-            "Continent", "Country_name", "City", "Timestamp", *vocabulary, "fullOsInfo",
+            "Continent", "Country_name", "City", "Timestamp", *flags, "fullOsInfo",
             "Timestamp_second", "Timestamp_minute", "Timestamp_hour", "Timestamp_DayOfWeek",
             "Timestamp_DayOfMonth", "Timestamp_Month", "Days_Since_Campaign_Starts",
             "Days_Before_Campaign_Ends", "Campaign_Duration"]

@@ -147,3 +147,12 @@ def country_click_map(report: DataFrame, countries: DataFrame) -> DataFrame:
                           "clicks", "wins", "click_share_pct",
                           click_class(F.col("clicks")).alias("click_class"))
             .orderBy("ISO3"))
+
+
+def country_summary_text(click_map: DataFrame) -> DataFrame:
+    """The map's label of every country, from the rows of :func:`country_click_map`; a missing number is NA."""
+    share = F.regexp_replace(F.col("click_share_pct").cast("string"), r"\.0$", "")
+    number = lambda c: F.coalesce(c.cast("string"), F.lit("NA"))
+    text = F.concat(F.lit("Pays: "), F.col("NAME"), F.lit("<br/>Nombre de clics: "), number(F.col("clicks")),
+                    F.lit("<br/>Nombre de win: "), number(F.col("wins")), F.lit("<br/>Taux de clics: "), number(share), F.lit("%<br/>"))
+    return click_map.select("ISO3", text.alias("summary_text"))

@@ -18,7 +18,14 @@ NEGATIVE_FRACTION = 0.00212121
 
 def load_logs(spark: SparkSession, folder: str, marker: str = LOG_MARKER) -> DataFrame:
     """Every tracking-log file of ``folder`` whose name contains ``marker``, unioned by name."""
-    return scan_log_dir(spark, folder, contains=marker, fmt="parquet")
+    return scan_log_dir(spark, folder, contains=marker)
+
+
+def load_raw_logs(spark: SparkSession, folder: str, marker: str = LOG_MARKER, output: str | None = None) -> DataFrame:
+    """Store every log of ``folder``, in whatever form it arrived, as one typed table."""
+    out = output or new_output_path(spark, "raw-logs")
+    load_logs(spark, folder, marker).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
 
 
 def auctions(spark: SparkSession, folder: str, keep=()) -> DataFrame:

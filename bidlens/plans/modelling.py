@@ -79,7 +79,7 @@ def fit_linear_svm(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_decision_tree(spark: SparkSession, folder: str) -> DataFrame:
     _, t = prepared(spark, folder)
-    model = M.fit_tree(t.filter(~F.col("held_out")), max_depth=30)
+    model = M.fit_tree(t.filter(~F.col("held_out")))
     return _scored(M.positive_probability(model, t.filter(F.col("held_out"))))
 
 

@@ -63,6 +63,11 @@ def country_click_map(spark: SparkSession, folder: str) -> DataFrame:
     return R.country_click_map(report_rows(spark, folder), TableSet(spark, folder).countries)
 
 
+def country_summary_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The text that the map shows for each country."""
+    return R.country_summary_text(country_click_map(spark, folder))
+
+
 def day_part_labels(spark: SparkSession, folder: str) -> DataFrame:
     rep = report_rows(spark, folder)
     return rep.select("auction_id", "Timestamp_hour", day_part(F.col("Timestamp_hour")).alias("day_part"))

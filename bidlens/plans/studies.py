@@ -6,6 +6,8 @@ combines several results of different shapes.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -139,24 +141,24 @@ def _vec(col: str):
 # Model comparison studies ------------------------------------------------------------
 
 
-def _metric_rows(scored: DataFrame, model: str, split: str) -> DataFrame:
-    """Accuracy, per-class report and confusion counts of one scored split, long form."""
-    acc = scored.agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("value"))
-    rows = [acc.select(F.lit(model).alias("model"), F.lit(split).alias("split"),
-                       F.lit("accuracy").alias("metric"), "value")]
-    rep = metrics.classification_report(scored)
-    for m in ["precision", "recall", "f1"]:
-        rows.append(rep.select(F.lit(model), F.lit(split), F.concat(F.col("name"), F.lit(f" {m}")),
-                               F.col(m)))
-    cm = metrics.confusion_matrix(scored, split=None)
-    for p in ["predicted_0", "predicted_1"]:
-        rows.append(cm.select(F.lit(model), F.lit(split),
-                              F.concat(F.lit("label "), F.col("label").cast("string"), F.lit(f" {p}")),
-                              F.col(p).cast("double")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.union(r)
-    return out
+def _metric_rows(scored: DataFrame) -> DataFrame:
+    """Accuracy, per-class report and confusion counts of every model and split, long form.
+
+    One aggregate over ``(model, split, label, prediction)``; the metrics are
+    ratios of its few counts.
+    """
+    counts = scored.groupBy("model", "split").agg(*[
+        F.count_if((F.col("label") == a) & (F.col("prediction") == p)).cast("double").alias(f"n{a}{p}") for a in (0, 1) for p in (0, 1)])
+    ratio = lambda a, b: F.when(b > 0, a / b).otherwise(0.0)
+    c = lambda a, p: F.col(f"n{a}{p}")
+    values = {"accuracy": ratio(c(0, 0) + c(1, 1), c(0, 0) + c(0, 1) + c(1, 0) + c(1, 1))}
+    for k in (0, 1):
+        hit, missed, false = c(k, k), c(k, 1 - k), c(1 - k, k)
+        values |= {f"{k} precision": ratio(hit, hit + false), f"{k} recall": ratio(hit, hit + missed),
+                   f"{k} f1": ratio(2 * hit, 2 * hit + false + missed)}
+        values |= {f"label {k} predicted_{p}": c(k, p) for p in (0, 1)}
+    pairs = F.array(*[F.struct(F.lit(name).alias("metric"), value.alias("value")) for name, value in values.items()])
+    return counts.select("model", "split", F.inline(pairs))
 
 
 def _reduced(spark: SparkSession, folder: str, k: int, seed: int):
@@ -177,7 +179,7 @@ def _reduced(spark: SparkSession, folder: str, k: int, seed: int):
     return checkpoint_table(reduced, spark, "study-reduced"), v.shape[1]
 
 
-def five_model_comparison(spark: SparkSession, folder: str, seed: int = 42, boost_rounds: int = 25) -> DataFrame:
+def five_model_comparison(spark: SparkSession, folder: str, seed: int = 42, boost_rounds: int = 100) -> DataFrame:
     """Linear SVM, feature-eliminated logistic, AdaBoost, Gaussian NB and MLP on one split.
 
     Features are the 15 leading SVD components of L2-normalised design rows
@@ -197,13 +199,12 @@ def five_model_comparison(spark: SparkSession, folder: str, seed: int = 42, boos
         F.coalesce(F.col("auction_id"), F.concat(F.lit("~"), F.col("_syn_key"))).alias("auction_id"),
         F.col("label").cast("double").alias("label"), F.col("features").alias("x")), spark, "study-balanced")
     fit_rows = balanced.withColumn("features", _vec("x"))
-    evals = {s: data.filter(F.col("split") == s).select("auction_id", F.col("label").cast("double").alias("label"),
-                                                         F.col("features").alias("x"))
-                 .withColumn("features", _vec("x")) for s in ["train", "test", "validation"]}
+    rows = data.select("auction_id", "split", F.col("label").cast("int").alias("label"), F.col("features").alias("x")) \
+               .withColumn("features", _vec("x"))
 
-    def as_scored(df, score_col="score", threshold=0.5, strict=False):
-        pred = (F.col(score_col) > threshold) if strict else (F.col(score_col) >= threshold)
-        return df.select("auction_id", F.col("label").cast("int").alias("label"), pred.cast("int").alias("prediction"))
+    def as_scored(model, df, threshold=0.5, strict=False):
+        pred = (F.col("score") > threshold) if strict else (F.col("score") >= threshold)
+        return df.select(F.lit(model).alias("model"), "split", "label", pred.cast("int").alias("prediction"))
 
     svm = M.fit_linear_svm(fit_rows)
     ranks = dict(recursive_elimination(balanced.select("label", "x"), [f"c{i}" for i in range(k)]))
@@ -215,19 +216,15 @@ def five_model_comparison(spark: SparkSession, folder: str, seed: int = 42, boos
     rfe = M.fit_logistic(with_weights(sliced(fit_rows)), weight="weight")
     boost = M.fit_adaboost(fit_rows, rounds=boost_rounds)
     nb = NaiveBayes(modelType="gaussian").fit(fit_rows)
-    mlp = fit_mlp(balanced, k, (15, 30, 18), max_iter=200)
-    parts = []
-    for split, df in evals.items():
-        parts.append(_metric_rows(as_scored(M.positive_margin(svm, df), threshold=0.0, strict=True), "linear_svm", split))
-        parts.append(_metric_rows(as_scored(M.positive_probability(rfe, sliced(df))), "rfe_logistic", split))
-        parts.append(_metric_rows(as_scored(boost.score(df), strict=True), "adaboost", split))
-        parts.append(_metric_rows(as_scored(M.positive_probability(nb, df)), "gaussian_nb", split))
-        mlp_scores = df.select("auction_id", "label").join(mlp.score(df, "auction_id"), "auction_id")
-        parts.append(_metric_rows(as_scored(mlp_scores), "mlp", split))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.union(p)
-    return out
+    mlp = fit_mlp(balanced, k, (15, 30, 18))
+    scored = [
+        as_scored("linear_svm", M.positive_margin(svm, rows), threshold=0.0, strict=True),
+        as_scored("rfe_logistic", M.positive_probability(rfe, sliced(rows))),
+        as_scored("adaboost", boost.score(rows), strict=True),
+        as_scored("gaussian_nb", M.positive_probability(nb, rows)),
+        as_scored("mlp", rows.select("auction_id", "split", "label").join(mlp.score(rows, "auction_id"), "auction_id")),
+    ]
+    return _metric_rows(checkpoint_table(reduce(DataFrame.union, scored), spark, "study-scored"))
 
 
 def with_weights(df: DataFrame) -> DataFrame:

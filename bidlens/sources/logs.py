@@ -1,8 +1,9 @@
 """Readers for raw tracking-log files.
 
-Log folders hold one file per export, in CSV (plain or gzip) or Parquet.  A
-folder scan keeps only files whose name contains a marker, reads them with the
-declared schema and unions them by column name, keeping repeated rows.
+Log folders hold one entry per export: a file, or a folder of part files, in
+CSV (plain or gzip) or Parquet.  A folder scan keeps only entries whose name
+contains a marker, tells their format by their first bytes, reads them with
+the declared schema and unions them by column name, keeping repeated rows.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from bidlens.schema import TRACKING_LOG
+from bidlens.session import new_output_path
 
 # Options that make CSV text round-trip exactly: quoted empty strings stay
 # empty, unquoted empty fields are null, white space is kept, quotes are
@@ -29,13 +31,15 @@ CSV_EXACT_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "encoding": "UTF-8",
 }
+# On reading, only an unquoted empty field is null: no text equals this value.
+CSV_READ_OPTIONS = CSV_EXACT_OPTIONS | {"nullValue": "\0"}
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     """Load a file or folder of any format; CSV columns stay strings."""
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.options(**CSV_EXACT_OPTIONS)
+        reader = reader.options(**CSV_READ_OPTIONS)
     return reader.load(path)
 
 
@@ -46,7 +50,7 @@ def read_typed_csv(spark: SparkSession, path: str,
     With a schema, ``enforceSchema`` is off so a file whose header does not
     match the schema raises instead of silently shifting columns.
     """
-    reader = spark.read.options(**CSV_EXACT_OPTIONS)
+    reader = spark.read.options(**CSV_READ_OPTIONS)
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
     return reader.schema(schema).option("enforceSchema", "false").csv(path)
@@ -60,71 +64,82 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def list_log_files(spark: SparkSession, folder: str, contains: str = "") -> list[str]:
-    """Files directly in ``folder`` whose name contains ``contains``.
+    """Data files of the entries of ``folder`` whose name contains ``contains``.
 
-    A missing folder yields no files rather than an error.
+    An entry is a file or a folder of part files.  Names that start with ``_``
+    or ``.`` are left out, and so are empty files.
     """
-    fs, jpath, _, _ = _hadoop_fs(spark, folder)
-    if not fs.exists(jpath):
-        return []
-    out = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if status.isFile() and contains in name and not name.startswith(("_", ".")):
-            out.append(status.getPath().toString())
-    return sorted(out)
+    fs, top, _, _ = _hadoop_fs(spark, folder)
 
+    def files(path, marker: str) -> list[str]:
+        out = []
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if marker not in name or name.startswith(("_", ".")):
+                continue
+            if status.isDirectory():
+                out += files(status.getPath(), "")
+            elif status.getLen():
+                out.append(status.getPath().toString())
+        return out
 
-def _csv_header(spark: SparkSession, path: str) -> tuple[str, ...]:
-    """First line of a (possibly compressed) CSV file, split on commas."""
-    fs, jpath, jvm, conf = _hadoop_fs(spark, path)
-    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(jpath)
+    return sorted(files(top, contains)) if fs.exists(top) else []
+
+
+def _first_bytes(spark: SparkSession, path: str) -> bytes:
+    fs, jpath, _, _ = _hadoop_fs(spark, path)
     stream = fs.open(jpath)
     try:
-        if codec is not None:
-            stream = codec.createInputStream(stream)
-        reader = jvm.java.io.BufferedReader(
-            jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine() or ""
+        return bytes(max(0, stream.read()) for _ in range(4))
     finally:
         stream.close()
-    return tuple(c.strip().strip('"') for c in line.split(","))
+
+
+def _csv_header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """First line of a (possibly compressed) CSV file, split on commas."""
+    line = spark.read.option("wholetext", "false").text(path).first()
+    return tuple(c.strip().strip('"') for c in (line[0] if line else "").split(","))
+
+
+def _with_gzip_name(spark: SparkSession, path: str) -> str:
+    """A gzip file under a name that ends in ``.gz``, by which Spark knows it; copied if need be."""
+    if path.endswith(".gz"):
+        return path
+    fs, source, jvm, conf = _hadoop_fs(spark, path)
+    target_fs, target, _, _ = _hadoop_fs(spark, f"{new_output_path(spark, 'gzip-log')}/{source.getName()}.gz")
+    jvm.org.apache.hadoop.fs.FileUtil.copy(fs, source, target_fs, target, False, conf)
+    return target.toString()
 
 
 def scan_log_dir(spark: SparkSession, folder: str, contains: str = "",
-                 fmt: str = "parquet",
                  schema: T.StructType = TRACKING_LOG) -> DataFrame:
-    """Read every log file of ``folder`` whose name contains ``contains``.
+    """Read every log of ``folder`` whose name contains ``contains``, whatever its form.
 
-    Files are unioned by column name, never by position, and repeated rows
-    are kept.  CSV files (``.csv`` or ``.csv.gz``; Spark decompresses gzip by
-    suffix) are grouped by header so each group is one parallel scan with the
-    schema in that header's order.  Parquet files map columns by name.
+    Logs are unioned by column name, never by position, and repeated rows are
+    kept.  CSV files are grouped by header, so that each group is one parallel
+    scan with the schema in that header's order.  Without any such log the
+    scan fails: an empty result would hide a wrong folder or marker.
     """
+    parquet, by_header = [], defaultdict(list)
     files = list_log_files(spark, folder, contains)
+    for path in files:
+        start = b"PAR1" if path.endswith(".parquet") else _first_bytes(spark, path)
+        if start == b"PAR1":
+            parquet.append(path)
+            continue
+        if start[:2] == b"\x1f\x8b":
+            path = _with_gzip_name(spark, path)
+        by_header[_csv_header(spark, path)].append(path)
     if not files:
-        return spark.createDataFrame([], schema)
-    if fmt == "parquet":
-        return spark.read.schema(schema).parquet(*files)
-    by_header: dict[tuple[str, ...], list[str]] = defaultdict(list)
-    for f in files:
-        by_header[_csv_header(spark, f)].append(f)
+        raise FileNotFoundError(f"no log in {folder} has a name with {contains!r}")
     fields = {f.name: f for f in schema.fields}
-    parts = []
+    parts = [spark.read.schema(schema).parquet(*parquet)] if parquet else []
     for header, paths in by_header.items():
         unknown = [c for c in header if c not in fields]
         if unknown:
             raise ValueError(f"log files {paths[:3]} have unknown columns {unknown}")
         file_schema = T.StructType([fields[c] for c in header])
-        part = (spark.read.options(**CSV_EXACT_OPTIONS).schema(file_schema)
-                .option("enforceSchema", "false").csv(paths))
-        parts.append(part)
+        parts.append(spark.read.options(**CSV_READ_OPTIONS).schema(file_schema)
+                     .option("enforceSchema", "false").csv(paths))
     union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return union.select(*[c for c in schema.fieldNames() if c in union.columns])
-
-
-def read_gzip_logs(spark: SparkSession, path: str,
-                   schema: T.StructType = TRACKING_LOG) -> DataFrame:
-    """Read gzip-compressed CSV logs (``*.gz``), decompressed in parallel tasks."""
-    return (spark.read.options(**CSV_EXACT_OPTIONS).schema(schema)
-            .option("enforceSchema", "false").csv(path))

@@ -21,12 +21,11 @@ from bidlens.streaming.state import WIN_FIELDS, auctions_from_state, batch_state
 
 
 def read_log_stream(spark: SparkSession, folder: str, marker: str = "tracking_log",
-                    files_per_trigger: int = 1) -> DataFrame:
-    """The log files of ``folder`` whose name contains ``marker``, as a stream in file order."""
+                    files_per_trigger: int = 100) -> DataFrame:
+    """The Parquet logs of ``folder`` whose name contains ``marker``, files or folders of part files, as a stream."""
     return (spark.readStream.schema(TRACKING_LOG)
-            .option("pathGlobFilter", f"*{marker}*")
             .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(folder))
+            .parquet(f"{folder}/*{marker}*"))
 
 
 def _changelog_writer(path: str):
