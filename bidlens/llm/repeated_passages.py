@@ -7,12 +7,14 @@ the same place in all its copies, with at least ``min_words - WINDOW + 1``
 words after it.
 
 Suffixes whose first words occur in one document only are dropped by counts.
-The others are sorted over the whole cluster by their words, each suffix is
-compared with its neighbours from other documents, and the match is extended
-to the left and to the right.  Matches at least ``min_words`` long are merged
-to spans.  The sort splits also the suffixes of one very common passage over
-many tasks; the few neighbours that stand on both sides of a border between
-tasks are compared at the end.
+The others are sorted over the whole cluster by their words, so that suffixes
+that start alike are neighbours, also when one very common passage has to be
+split over many tasks.  Neighbours are compared for every way to extend the
+match to the left and to the right until it has ``min_words`` words, and the
+matches are merged to spans.  Suffixes at the borders between tasks are
+compared at the end.  If more than ``CARRIED`` suffixes start alike, each is
+compared with those nearest in order only, and a span may end some words
+before the longest match does.
 
 Equal texts are compared once; each copy of ``min_words`` words or more is one
 span.  Repeats within one document do not count.  Texts with fewer words, null
@@ -31,10 +33,11 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from bidlens.llm.rows import map_rows
-from bidlens.llm.shingles import gram_hashes, word_hashes
+from bidlens.llm.shingles import gram_hashes, mix, word_hashes
 from bidlens.session import checkpoint_table
 
 WINDOW = 16
+CARRIED, EDGE = 5000, 8
 
 
 def minimisers(keys: np.ndarray) -> np.ndarray:
@@ -57,34 +60,45 @@ def _surroundings(words: np.ndarray, at: np.ndarray, prefix: int) -> tuple[np.nd
     return padded[at[:, None] + reach + prefix + steps].astype(">u4"), padded[at[:, None] + reach - 1 - steps].astype(">u4")
 
 
-def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Number of leading words that rows of two matrices share."""
-    differs = (a != b) | (a == 0)
-    return np.where(differs.any(1), differs.argmax(1), a.shape[1])
-
-
-def _compare(table: dict[str, np.ndarray], i: np.ndarray, j: np.ndarray, prefix: int, min_words: int) -> np.ndarray:
-    """Rows ``(row, words before, words after the start)`` for the matches of rows i and j that are long enough."""
-    same = (table["key"][i] == table["key"][j]) & (table["node"][i] != table["node"][j])
-    i, j = i[same], j[same]
-    right, left = (_common(table[s][i], table[s][j]) for s in ("right", "left"))
-    long = left + right + prefix >= min_words
-    return np.stack([i[long], left[long], right[long] + prefix], 1)
-
-
 def _columns(batches: pa.Table) -> dict[str, np.ndarray]:
     matrix = lambda c: np.frombuffer(b"".join(batches[c].to_pylist()), ">u4").reshape(-1, WINDOW - 1)
     return {"key": batches["key"].to_numpy(), "node": batches["node"].to_numpy(), "at": batches["at"].to_numpy(),
             "right": matrix("right"), "left": matrix("left")}
 
 
-def _neighbours(nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each row the nearest row before and after it of another document; -1 and ``len`` if none."""
-    n = len(nodes)
-    changes = np.flatnonzero(nodes[1:] != nodes[:-1]) + 1
-    starts, ends = np.concatenate([[0], changes]), np.concatenate([changes, [n]])
-    lengths = ends - starts
-    return np.repeat(starts - 1, lengths), np.repeat(ends, lengths)
+def _spans(table: dict[str, np.ndarray], prefix: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Nodes, starts and ends of the matches between suffixes of different documents.
+
+    For each number of words to the left, suffixes are sorted by the words of
+    the whole window, and equal neighbours match.
+    """
+    reach = WINDOW - 1
+
+    def running(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the first 0, 1, ... words of each row, and how many words there are."""
+        out = np.zeros((len(words), reach + 1), np.uint64)
+        for k in range(reach):
+            out[:, k + 1] = mix(out[:, k] * np.uint64(3) + words[:, k].astype(np.uint64) + np.uint64(1))
+        return out, np.where((words == 0).any(1), (words == 0).argmax(1), reach)
+
+    (left, n_left), (right, n_right) = running(table["left"]), running(table["right"])
+    first, last = np.full(len(left), -1), np.full(len(left), -1)
+    for k in range(reach + 1):
+        rows = np.flatnonzero((n_left >= k) & (n_right >= reach - k))
+        if not len(rows):
+            continue
+        window = mix(table["key"][rows].view(np.uint64) + left[rows, k] * np.uint64(5) + right[rows, reach - k] * np.uint64(7))
+        order = np.lexsort((table["node"][rows], window))
+        rows, window = rows[order], window[order]
+        borders = np.concatenate([[0], np.flatnonzero(window[1:] != window[:-1]) + 1, [len(rows)]])
+        nodes = table["node"][rows]
+        several = nodes[borders[:-1]] != nodes[borders[1:] - 1]
+        matched = rows[np.repeat(several, np.diff(borders))]
+        last[matched] = k
+        first[matched] = np.where(first[matched] < 0, k, first[matched])
+    found = np.flatnonzero(first >= 0)
+    at = table["at"][found]
+    return table["node"][found], at - last[found], at + prefix + reach - first[found]
 
 
 def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", min_words: int = 50) -> DataFrame:
@@ -117,15 +131,17 @@ def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", m
         return zip([node] * len(at), at.tolist(), keys[at].view(np.int64).tolist(),
                    map(bytes, right), map(bytes, left), strict=True)
 
-    rows = map_rows(texts, lambda: suffix_rows, "node long, at long, key long, right binary, left binary")
+    # stored, as the sort reads them twice: to find the borders between tasks, then to deal them out
+    rows = checkpoint_table(map_rows(texts, lambda: suffix_rows, "node long, at long, key long, right binary, left binary"), spark, "suffix-rows")
     order = ["key", "right", "left", "node", "at"]
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
     out = T._parse_datatype_string("node long, start long, end long, part int, edge int, at long, key long, right binary, left binary")
     arrow = to_arrow_schema(out)
 
-    def edge(table: pa.Table, row: int, side: int) -> dict:
-        return {**table.slice(row, 1).to_pylist()[0], "start": None, "end": None, "edge": side}
+    def edges(table: pa.Table, side: int) -> pa.RecordBatch:
+        rows = [{**r, "start": None, "end": None, "edge": side} for r in table.to_pylist()]
+        return pa.RecordBatch.from_pylist(rows, schema=arrow)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = None
@@ -134,35 +150,26 @@ def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", m
                 continue
             table = pa.Table.from_batches([batch])
             if waiting is None:
-                yield pa.RecordBatch.from_pylist([edge(table, 0, 0)], schema=arrow)
+                yield edges(table.slice(0, EDGE), 0)
             else:
                 table = pa.concat_tables([waiting, table])
             table = table.combine_chunks()
             columns = _columns(table)
-            before, after = _neighbours(columns["node"])
-            row = np.arange(len(table))
-            spans = np.concatenate([_compare(columns, row[ok], other[ok], prefix, min_words)
-                                    for other, ok in ((before, before >= 0), (after, after < len(table)))])
-            at, nodes = columns["at"][spans[:, 0]], columns["node"][spans[:, 0]]
-            n = len(spans)
+            nodes, starts, ends = _spans(columns, prefix)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(nodes), pa.array(at - spans[:, 1]), pa.array(at + spans[:, 2]),
-                 *(pa.nulls(n, f.type) for f in list(arrow)[3:])], schema=arrow)
-            waiting = table.slice(max(0, int(before[-1])))      # the last document's rows and the one before them
+                [pa.array(nodes), pa.array(starts), pa.array(ends), *(pa.nulls(len(nodes), f.type) for f in list(arrow)[3:])], schema=arrow)
+            alike = int((columns["key"] == columns["key"][-1]).sum())
+            waiting = table.slice(len(table) - max(EDGE, min(alike, CARRIED)) if len(table) > EDGE else 0)
         if waiting is not None:
-            yield pa.RecordBatch.from_pylist([edge(waiting, len(waiting) - 1, 1)], schema=arrow)
+            yield edges(waiting.slice(max(0, len(waiting) - EDGE)), 1)
 
     matches = checkpoint_table(ordered.mapInArrow(match, out), spark, "matches")
-    borders = matches.where("edge is not null").orderBy("part", "edge").drop("start", "end").toArrow()   # two rows for each task
+    borders = matches.where("edge is not null").toArrow()       # at most 2 * EDGE rows for each task
     spans = matches.where("edge is null").select("node", "start", "end")
     if borders.num_rows:
-        columns = _columns(borders)
-        last = np.flatnonzero(borders["edge"].to_numpy() == 1)[:-1]
-        extra = np.concatenate([_compare(columns, last, last + 1, prefix, min_words), _compare(columns, last + 1, last, prefix, min_words)])
-        if len(extra):
-            spans = spans.union(spark.createDataFrame(
-                [(int(columns["node"][r]), int(columns["at"][r] - a), int(columns["at"][r] + b)) for r, a, b in extra],
-                "node long, start long, end long"))
+        extra = list(zip(*(x.tolist() for x in _spans(_columns(borders), prefix)), strict=True))
+        if extra:
+            spans = spans.union(spark.createDataFrame(extra, "node long, start long, end long"))
 
     # overlapping and touching spans of a text become one
     in_text = Window.partitionBy("node").orderBy("start", "end")

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from bidlens.llm.groups import components, map_groups
 from bidlens.llm.rows import map_rows
-from bidlens.llm.shingles import mix, shingle_set, word_hashes
+from bidlens.llm.shingles import shingle_set, word_hashes
 from bidlens.session import checkpoint_table
 
 BANDS, BAND_ROWS = 25, 5
@@ -41,11 +41,10 @@ BLOCK_TEXTS, BLOCK_GRAMS = 400, 2_000_000
 _random = np.random.default_rng(20240229)
 _FACTORS = _random.integers(1, 1 << 32, VALUES, np.uint64).astype(np.uint32) | np.uint32(1)
 _SHIFTS = _random.integers(0, 1 << 32, VALUES, np.uint64).astype(np.uint32)
-_BAND_FACTORS = _random.integers(1, 1 << 63, BAND_ROWS, np.uint64) | np.uint64(1)
 
 
 def minhash(grams: np.ndarray) -> np.ndarray:
-    """``VALUES`` MinHash values of 32 bits of a non-empty set of hashed n-grams."""
+    """``VALUES`` MinHash values of a non-empty set of hashed n-grams."""
     least = np.full(VALUES, 0xFFFFFFFF, np.uint32)
     short = (grams >> np.uint64(32)).astype(np.uint32)
     for start in range(0, len(short), 4096):
@@ -129,39 +128,50 @@ def _pairs_of_blocks(table: pa.Table, needed: list[int]) -> tuple[np.ndarray, np
     return left[i], right[j]
 
 
-def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", n: int = 5,
-                      threshold: float = 0.8, tolerance: float = 1e-4) -> DataFrame:
+def _text_key(text: str):
+    return F.unhex(F.md5(F.coalesce(F.col(text), F.lit(""))))
+
+
+def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", **settings) -> DataFrame:
     """Per row of ``docs``: the id, ``class_id``, ``n_copies`` and ``n_links``.
 
     ``class_id`` is the least id among the documents connected by links,
     ``n_copies`` the number of rows with an equal text and ``n_links`` the
     number of other documents whose similarity reaches the threshold, copies
     included.
+
+    Settings: ``n`` words in an n-gram (5), the ``threshold`` (0.8) and the
+    ``tolerance`` of pruning (0.0001).
     """
+    return _classes(docs, id, text, **settings).drop("node")
+
+
+def _classes(docs: DataFrame, id: str, text: str, n: int = 5, threshold: float = 0.8, tolerance: float = 1e-4) -> DataFrame:
+    """The rows of :func:`similar_documents` with the digest of the text, ``node``."""
     spark = docs.sparkSession
     id_type = docs.schema[id].dataType.simpleString()
     needed = fewest_matches(threshold, tolerance)
-    keyed = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")))).alias("node"))
+    keyed = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), _text_key(text).alias("node"))
 
     def sketch():
         def row(i, t, node):
             grams = shingle_set(word_hashes(t), n)
             if not len(grams):
-                return [(i, node, 0, None, None)]
-            values = minhash(grams)
-            bands = mix((values.reshape(BANDS, BAND_ROWS) * _BAND_FACTORS).sum(1) + np.arange(BANDS, dtype=np.uint64))
-            return [(i, node, len(grams), values.astype("<u2").tobytes(), bands.view(np.int64).tolist())]
+                return [(i, node, 0, None)]
+            return [(i, node, len(grams), minhash(grams).astype("<u2").tobytes())]
         return row
 
     sketches = checkpoint_table(map_rows(
-        keyed, sketch, f"id {id_type}, node binary, grams long, signature binary, bands array<long>"), spark, "sketches")
+        keyed, sketch, f"id {id_type}, node binary, grams long, signature binary"), spark, "sketches")
     classes = sketches.where("grams > 0").groupBy("node").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     # one row for each text: that of its least id, once if the id is repeated
     texts = checkpoint_table(
         sketches.join(classes.withColumnRenamed("node", "own"), (F.col("node") == F.col("own")) & F.col("id").eqNullSafe(F.col("first")))
         .drop("own", "id").dropDuplicates(["node"]), spark, "texts")
 
-    members = texts.select("node", F.explode("bands").alias("bucket"))
+    # a band is a slice of the signature; its number keeps buckets of different bands apart
+    bands = F.array(*[F.xxhash64(F.lit(b), F.substring("signature", 2 * BAND_ROWS * b + 1, 2 * BAND_ROWS)) for b in range(BANDS)])
+    members = texts.select("node", F.explode(bands).alias("bucket"))
     buckets = (members.groupBy("bucket").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("x"),
                                              F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("y"))
                .where("size > 1").groupBy("size", "x", "y").agg(F.min("bucket").alias("bucket"))
@@ -209,7 +219,7 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", n
     result = texts.select("node", "first", "copies").join(linked.join(least, "component").select("node", "class_id", "links"), "node", "left")
     has_words = F.col("grams") > 0
     return (sketches.select("id", "node", "grams").join(result, "node", "left").select(
-        F.col("id").alias(id), F.when(has_words, F.coalesce("class_id", "first")).otherwise(F.col("id")).alias("class_id"),
+        F.col("id").alias(id), "node", F.when(has_words, F.coalesce("class_id", "first")).otherwise(F.col("id")).alias("class_id"),
         F.when(has_words, F.col("copies")).otherwise(F.lit(1)).alias("n_copies"),
         F.when(has_words, F.col("copies") - 1 + F.coalesce("links", F.lit(0))).otherwise(F.lit(0)).alias("n_links")))
 
@@ -219,9 +229,9 @@ def drop_similar(docs: DataFrame, id: str = "doc_id", text: str = "text", **sett
 
     Of repeated rows with that id and text, one stays.
     """
-    classes = similar_documents(docs, id, text, **settings).select(F.col(id).alias("__id"), "class_id", "n_copies")
-    kept = classes.where(F.col("__id").eqNullSafe(F.col("class_id"))).select("__id").distinct()
-    first = docs.join(kept, docs[id].eqNullSafe(kept["__id"]), "left_semi")
-    order = Window.partitionBy(id, "__copy").orderBy("__copy")
-    return (first.withColumn("__copy", F.md5(text)).withColumn("__row", F.row_number().over(order))
-            .where("__row = 1").drop("__copy", "__row"))
+    kept = (_classes(docs, id, text, **settings).where(F.col(id).eqNullSafe(F.col("class_id")))
+            .select(F.col(id).alias("__id"), F.col("node").alias("__node")).distinct())
+    keyed = docs.withColumn("__text", _text_key(text))
+    first = keyed.join(kept, keyed[id].eqNullSafe(kept["__id"]) & (F.col("__text") == F.col("__node")), "left_semi")
+    one = Window.partitionBy(id, "__text").orderBy(F.lit(0))
+    return first.withColumn("__row", F.row_number().over(one)).where("__row = 1").drop("__text", "__row")
