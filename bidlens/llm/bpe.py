@@ -33,7 +33,7 @@ _WHITE = "".join(map(chr, _WHITE_POINTS))
 SPLIT = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_WHITE}\p{{L}}\p{{N}}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
 _SPACED = regex.compile(rf"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 _WHITE_BEFORE_SPACE = [c + " " for c in _WHITE]
-_CACHED = 250_000
+_CACHED = 100_000
 
 
 class _Recent:
