@@ -191,8 +191,7 @@ def fit_mlp_classifier(spark: SparkSession, folder: str, hidden=(15, 30, 18)) ->
     """tanh perceptron with hidden layers 15, 30, 18 scored on held-out auctions."""
     from bidlens.ml.mlp import fit_mlp
     design, t = prepared(spark, folder)
-    train = t.filter(~F.col("held_out")).select("x", "label").repartition(spark.sparkContext.defaultParallelism)
-    train = checkpoint_table(train, spark, "mlp-train")
+    train = t.filter(~F.col("held_out")).select("x", "label")
     model = fit_mlp(train, design.size, hidden)
     held = t.filter(F.col("held_out"))
     scores = model.score(held, "auction_id")
