@@ -6,6 +6,7 @@ combines several results of different shapes.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.ml.classification import LinearSVC
@@ -206,20 +207,23 @@ def five_model_comparison(spark: SparkSession, folder: str, seed: int = 42, boos
         pred = (F.col("score") > threshold) if strict else (F.col("score") >= threshold)
         return df.select(F.lit(model).alias("model"), "split", "label", pred.cast("int").alias("prediction"))
 
-    svm = M.fit_linear_svm(fit_rows)
-    ranks = dict(recursive_elimination(balanced.select("label", "x"), [f"c{i}" for i in range(k)]))
-    keep = [i for i in range(k) if ranks[f"c{i}"] == 1]
-
-    def sliced(df):
+    def sliced(df, keep):
         return df.withColumn("features", _vec_of("x", keep))
 
-    rfe = M.fit_logistic(with_weights(sliced(fit_rows)), weight="weight")
-    boost = M.fit_adaboost(fit_rows, rounds=boost_rounds)
-    nb = NaiveBayes(modelType="gaussian").fit(fit_rows)
-    mlp = fit_mlp(balanced, k, (15, 30, 18))
+    def fit_reduced():
+        ranks = dict(recursive_elimination(balanced.select("label", "x"), [f"c{i}" for i in range(k)]))
+        keep = [i for i in range(k) if ranks[f"c{i}"] == 1]
+        return M.fit_logistic(with_weights(sliced(fit_rows, keep)), weight="weight"), keep
+
+    # independent fits of many short jobs each, so they share the cluster
+    with ThreadPoolExecutor() as pool:
+        fits = [pool.submit(f) for f in (
+            lambda: M.fit_linear_svm(fit_rows), fit_reduced, lambda: M.fit_adaboost(fit_rows, rounds=boost_rounds),
+            lambda: NaiveBayes(modelType="gaussian").fit(fit_rows), lambda: fit_mlp(balanced, k, (15, 30, 18)))]
+        svm, (rfe, keep), boost, nb, mlp = [f.result() for f in fits]
     scored = [
         as_scored("linear_svm", M.positive_margin(svm, rows), threshold=0.0, strict=True),
-        as_scored("rfe_logistic", M.positive_probability(rfe, sliced(rows))),
+        as_scored("rfe_logistic", M.positive_probability(rfe, sliced(rows, keep))),
         as_scored("adaboost", boost.score(rows), strict=True),
         as_scored("gaussian_nb", M.positive_probability(nb, rows)),
         as_scored("mlp", rows.select("auction_id", "split", "label").join(mlp.score(rows, "auction_id"), "auction_id")),
