@@ -229,9 +229,10 @@ def drop_similar(docs: DataFrame, id: str = "doc_id", text: str = "text", **sett
 
     Of repeated rows with that id and text, one stays.
     """
+    # one key of a type that compares nulls, so that the join and the choice among repeated rows share one shuffle of the texts
+    row_key = F.struct(F.col(id).alias("id"), _text_key(text).alias("node"))
     kept = (_classes(docs, id, text, **settings).where(F.col(id).eqNullSafe(F.col("class_id")))
-            .select(F.col(id).alias("__id"), F.col("node").alias("__node")).distinct())
-    keyed = docs.withColumn("__text", _text_key(text))
-    first = keyed.join(kept, keyed[id].eqNullSafe(kept["__id"]) & (F.col("__text") == F.col("__node")), "left_semi")
-    one = Window.partitionBy(id, "__text").orderBy(F.lit(0))
-    return first.withColumn("__row", F.row_number().over(one)).where("__row = 1").drop("__text", "__row")
+            .select(F.struct(F.col(id).alias("id"), "node").alias("__kept")).distinct())
+    first = docs.withColumn("__key", row_key).join(kept, F.col("__key") == F.col("__kept"), "left_semi")
+    one = Window.partitionBy("__key").orderBy(F.lit(0))
+    return first.withColumn("__row", F.row_number().over(one)).where("__row = 1").drop("__key", "__row")
