@@ -53,11 +53,6 @@ def price_band(price: Column, top_label: Column) -> Column:
     return expr.otherwise(top_label)
 
 
-def price_band_labels(top: str) -> list[str]:
-    edges = PRICE_BAND_EDGES
-    return [f"{_fmt(a)}-{_fmt(b)}" for a, b in zip(edges[:-1], edges[1:])] + [f"30-{top}"]
-
-
 def _fmt(x: float) -> str:
     return str(int(x)) if float(x).is_integer() else str(x)
 

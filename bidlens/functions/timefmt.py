@@ -21,12 +21,6 @@ def parse_schedule(text: Column) -> Column:
     return F.when(ok, text.try_cast("timestamp_ntz"))
 
 
-def truncate_to_second(ts: Column) -> Column:
-    """Drop the sub-second part of a zone-free timestamp, staying zone-free."""
-    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts),
-                                F.hour(ts), F.minute(ts), F.second(ts))
-
-
 def weekday_name(ts: Column) -> Column:
     """French weekday name, Monday = ``Lundi``."""
     idx = F.weekday(ts)  # 0 = Monday

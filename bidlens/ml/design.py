@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,10 +66,3 @@ def feature_array(design: Design) -> Column:
 
 def labelled(df: DataFrame) -> DataFrame:
     return df.withColumn("label", F.when(F.col("click") >= 1, 1.0).otherwise(0.0))
-
-
-def with_design(df: DataFrame, design: Design, out: str = "features",
-                vector: bool = True) -> DataFrame:
-    """Adds the design as an ML vector (or an array when ``vector`` is false)."""
-    arr = feature_array(design)
-    return df.withColumn(out, array_to_vector(arr) if vector else arr)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from bidlens.functions.text import size_height, size_width
-from bidlens.operators.stats import exact_quantiles
+from bidlens.operators.stats import summarise
 
 POINT_COLUMNS = ["win_price", "win_price_loc", "latitude", "longitude", "hour"]
 
@@ -81,8 +81,8 @@ def quantile_buckets(df: DataFrame, col: str, q: int = 10) -> DataFrame:
     Adds ``<col>_bucket`` = 1 + number of distinct inner edges strictly below
     the value, and that interval's ``<col>_lower`` and ``<col>_upper``.
     """
-    edges = exact_quantiles(df, col, [i / q for i in range(q + 1)])
-    if edges[0] is None:
+    edges = summarise(df, [col], [i / q for i in range(q + 1)]).first()["quantiles"]
+    if not edges or edges[0] is None:
         return df.withColumns({f"{col}_bucket": F.lit(None).cast("int"),
                                f"{col}_lower": F.lit(None).cast("double"),
                                f"{col}_upper": F.lit(None).cast("double")})

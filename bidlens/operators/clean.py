@@ -16,7 +16,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from bidlens.schema import AUCTION_COLUMNS, CLEANING_DROPS
 
@@ -130,13 +129,3 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).filter("_copies > 1")
     return (counted.withColumn("_k", F.explode(F.sequence(F.lit(2), F.col("_copies"))))
             .select(*cols))
-
-
-def first_copy_flags(df: DataFrame) -> DataFrame:
-    """Adds ``_copy`` = 1 for the first of identical rows and 2, 3, ... for repeats.
-
-    Uses a window partitioned by all columns; prefer :func:`duplicate_rows`
-    when only the repeats are needed.
-    """
-    w = Window.partitionBy(*df.columns).orderBy(F.lit(1))
-    return df.withColumn("_copy", F.row_number().over(w))

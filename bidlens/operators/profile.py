@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from bidlens.operators.stats import summarise
 from bidlens.schema import NUMERIC_LOG_COLUMNS
 
 # Event types counted as tracked by the campaign exploration ('unmute' is
@@ -87,23 +88,11 @@ def app_site_share(clicks: DataFrame, col: str = "event_app_or_site") -> DataFra
 
 
 def describe_numeric(df: DataFrame, columns=NUMERIC_LOG_COLUMNS) -> DataFrame:
-    """Count, mean, sample deviation, min, interpolated quartiles and max per column.
-
-    One aggregate pass computes every column's statistics; exact
-    ``percentile`` is used (``percentile_approx`` is the option for very
-    large groups).
-    """
-    aggs = []
-    for c in columns:
-        x = F.col(c)
-        aggs.append(F.struct(
-            F.lit(c).alias("column"), F.count(x).alias("count"), F.avg(x).alias("mean"),
-            F.stddev_samp(x).alias("std"), F.min(x).alias("min"),
-            F.percentile(x, 0.25).alias("q25"), F.percentile(x, 0.5).alias("q50"),
-            F.percentile(x, 0.75).alias("q75"), F.max(x).alias("max")).alias(c))
-    wide = df.agg(*aggs)
-    out = wide.select(F.explode(F.array(*[F.col(c) for c in columns])).alias("s")).select("s.*")
-    return out.withColumn("std", F.when(F.col("count") >= 2, F.col("std")))
+    """Count, mean, sample deviation, min, interpolated quartiles and max per column, all exact."""
+    quartile = lambda i: F.get("quantiles", F.lit(i))
+    return summarise(df, list(columns), [0.25, 0.5, 0.75]).select(
+        "column", "count", "mean", "std", "min", quartile(0).alias("q25"), quartile(1).alias("q50"),
+        quartile(2).alias("q75"), "max")
 
 
 def profile_cardinality(df: DataFrame, exclude=("auction_id",), limit: int = 40) -> DataFrame:

@@ -14,8 +14,6 @@ bucket of each stratum is ranked row by row.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -25,10 +23,6 @@ from bidlens.functions.hashing import unit_hash
 DEFAULT_BUCKETS = 1 << 16
 
 
-def round_half_even(x: float) -> int:
-    return int(round(x))
-
-
 def downsample_negatives(df: DataFrame, fraction: float, seed: int = 0,
                          click: str = "click", key: str = "auction_id") -> DataFrame:
     """All rows with ``click >= 1`` plus each other row with probability ``fraction``.
@@ -125,10 +119,6 @@ def sample_errors(scored: DataFrame, fn: float = 0.1, fp: float = 0.2, seed: int
     return select_smallest(errors, sizes, key, seed, "errors", stratum="error_kind")
 
 
-def exact_ceil(x: float) -> int:
-    return int(math.ceil(x - 1e-9))
-
-
 def hash_rank(df: DataFrame, key: str, seed: int, salt: str, stratum: str | None = None,
               buckets: int = DEFAULT_BUCKETS, out: str = "_rank") -> DataFrame:
     """Adds the 0-based rank of each row's seeded hash within its stratum.

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -74,8 +73,3 @@ def checkpoint_table(df: DataFrame, spark: SparkSession, name: str) -> DataFrame
     path = new_output_path(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
-
-
-def ensure_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_fs_path(path), exist_ok=True)
