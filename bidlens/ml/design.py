@@ -23,45 +23,42 @@ MAX_LEVELS = 50_000
 
 @dataclass(frozen=True)
 class Design:
-    """Fitted feature layout: names in vector order."""
+    """Fitted feature layout: names in vector order, those of numeric features first."""
 
     names: tuple[str, ...]
+    n_numeric: int = len(NUMERIC)
 
     @property
     def size(self) -> int:
         return len(self.names)
 
 
-def _numeric_exprs() -> list[Column]:
-    return [F.coalesce(F.col("win_price").cast("double"), F.lit(0.0)),
-            F.coalesce(F.hour("timestamp").cast("double"), F.lit(0.0)),
-            F.coalesce(F.col("has_gps").cast("double"), F.lit(0.0)),
-            F.coalesce(F.col("has_ifa").cast("double"), F.lit(0.0))]
+def _quoted(name: str) -> Column:
+    return F.col(f"`{name.replace('`', '``')}`")
 
 
-def fit_design(df: DataFrame, categorical=CATEGORICAL) -> Design:
+def _text(column: str) -> Column:
+    """A null counts as the text ``null``."""
+    return F.coalesce(_quoted(column).cast("string"), F.lit("null"))
+
+
+def fit_design(df: DataFrame, categorical=CATEGORICAL, numeric=NUMERIC) -> Design:
     """Collect the levels of the categorical columns (bounded) and fix the layout."""
     stacked = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in categorical
+        F.struct(F.lit(c).alias("c"), _text(c).alias("v")) for c in categorical
     ])).alias("p")).select("p.c", "p.v").distinct()
     levels = stacked.limit(MAX_LEVELS + 1).collect()
     if len(levels) > MAX_LEVELS:
         raise ValueError("categorical columns have too many levels for indicators")
-    names = sorted(f"{r['c']}={'null' if r['v'] is None else r['v']}" for r in levels)
-    return Design(tuple(NUMERIC + names))
+    return Design((*numeric, *sorted(f"{r['c']}={r['v']}" for r in levels)), len(numeric))
 
 
 def feature_array(design: Design) -> Column:
     """``array<double>`` of the design's features, in order."""
-    exprs = _numeric_exprs()
-    for name in design.names[len(NUMERIC):]:
-        col, value = name.split("=", 1)
-        if value == "null":
-            hit = F.col(col).isNull()
-        else:
-            hit = F.col(col).cast("string") == F.lit(value)
-        exprs.append(F.coalesce(hit, F.lit(False)).cast("double"))
-    return F.array(*exprs)
+    numbers = [F.hour("timestamp") if name == "hour" else _quoted(name) for name in design.names[:design.n_numeric]]
+    pairs = [name.split("=", 1) for name in design.names[design.n_numeric:]]
+    return F.array(*[F.coalesce(x.cast("double"), F.lit(0.0)) for x in numbers],
+                   *[(_text(column) == F.lit(value)).cast("double") for column, value in pairs])
 
 
 def labelled(df: DataFrame) -> DataFrame:

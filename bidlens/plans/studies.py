@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from bidlens.ml import design as D
 from bidlens.ml import linalg as L
 from bidlens.ml import models as M
+from bidlens.ml.recipes import fit_recipe, select_features, text_and_numbers
 from bidlens.ml.transforms import index_strings, normalize_array
 from bidlens.ml.tuning import recursive_elimination
-from bidlens.operators import metrics
+from bidlens.operators import enrich, metrics
 from bidlens.operators import reports as R
 from bidlens.operators.sampling import sample_errors, split_train_test
 from bidlens.plans.etl import auctions, report_rows
@@ -70,9 +71,11 @@ def dashboard_country_view(spark: SparkSession, folder: str, country: str = "All
     return out
 
 
-SVM_STUDY_COLUMNS = ["exchange", "app_or_site", "device_type", "connection_type", "creative_size", "os",
-                     "creative_type", "bidder_name"]
-SVM_STUDY_NUMERIC = ["has_gps", "has_ifa"]
+def _features(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored feature table of all auctions: geography, local time, campaign days, languages and categories."""
+    t = TableSet(spark, folder)
+    table = checkpoint_table(auctions(spark, folder), spark, "study-auctions")
+    return checkpoint_table(enrich.build_features(table, t.zones, t.countries), spark, "study-features")
 
 
 def svd_svm_study(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
@@ -80,15 +83,16 @@ def svd_svm_study(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
 
     Reports the singular values and the SVM's accuracy on its training rows.
     """
-    a = auctions(spark, folder)
-    indexed = index_strings(a, SVM_STUDY_COLUMNS)
-    cols = [f"{c}Index" for c in SVM_STUDY_COLUMNS]
+    rows = select_features(_features(spark, folder), "indexed")
+    text, numbers = text_and_numbers(rows)
+    indexed = index_strings(rows.withColumns({c: F.col(c).cast("string") for c in text}), text)
+    cols = [f"{c}Index" for c in text]
     prepared = indexed.select(
         F.when(F.col("click") >= 1, 1.0).otherwise(0.0).alias("label"),
         F.array(*[F.col(c).cast("double") for c in cols],
-                *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in SVM_STUDY_NUMERIC]).alias("x"))
+                *[F.coalesce(indexed[f"`{c.replace('`', '``')}`"].cast("double"), F.lit(0.0)) for c in numbers]).alias("x"))
     prepared = checkpoint_table(prepared, spark, "svm-study")
-    size = len(cols) + len(SVM_STUDY_NUMERIC)
+    size = len(cols) + len(numbers)
     s, _ = L.svd_from_gram(L.gram_matrix(prepared, "x", size), k)
     path = new_output_path(spark, "svm-study-libsvm")
     write_libsvm(prepared, path, features="x")
@@ -109,8 +113,7 @@ def tree_error_retraining(spark: SparkSession, folder: str, target_f1: float = 0
     10% of false negatives and 20% of false positives (seeded, exact counts)
     into training.  Tables are written out each round to keep lineage short.
     """
-    a = D.labelled(auctions(spark, folder))
-    design = D.fit_design(a)
+    design, a = fit_recipe(_features(spark, folder), "tree_loop")
     data = split_train_test(a, 0.3, seed, salt="pool").select(
         "auction_id", "label", "split", D.feature_array(design).alias("x"))
     data = checkpoint_table(data, spark, "retrain")
@@ -119,7 +122,7 @@ def tree_error_retraining(spark: SparkSession, folder: str, target_f1: float = 0
     out = []
     for r in range(1, max_rounds + 1):
         tv = train.withColumn("features", _vec("x"))
-        model = M.fit_tree(tv, max_depth=30, impurity="gini", balanced=False)
+        model = M.fit_tree(tv, impurity="gini", balanced=False)
         scored = M.positive_probability(model, pool.withColumn("features", _vec("x")))
         scored = scored.select("auction_id", F.col("label").cast("int").alias("label"),
                                (F.col("score") >= threshold).cast("int").alias("prediction"))
@@ -295,9 +298,9 @@ def logistic_click_study(spark: SparkSession, folder: str, seed: int = 42,
     from bidlens.operators.sampling import stratified_folds
 
     a = D.labelled(auctions(spark, folder))
+    design = D.fit_design(a)
     prof = profile_cardinality(a).groupBy("kind").count().collect()
     rows = [("profile", f"columns_{r['kind']}", float(r["count"])) for r in prof]
-    design = D.fit_design(a)
     base = split_train_test(a, 0.33, seed, salt="study").select(
         "auction_id", F.col("label").cast("int").alias("label"), "split",
         normalize_array(D.feature_array(design)).alias("x"))
