@@ -1,20 +1,15 @@
-"""Find passages that documents share, with a sparse suffix array.
-
-Of all suffixes of the corpus only those that start at minimisers are kept:
-positions whose next words have the least hash among ``WINDOW`` neighbouring
-positions.  Every passage of ``min_words`` words holds one such position at
-the same place in all its copies, with at least ``min_words - WINDOW + 1``
-words after it.
-
-Suffixes whose first words occur in one document only are dropped by counts.
-The others are sorted over the whole cluster by their words, so that suffixes
-that start alike are neighbours, also when one very common passage has to be
-split over many tasks.  Neighbours are compared for every way to extend the
-match to the left and to the right until it has ``min_words`` words, and the
-matches are merged to spans.  Suffixes at the borders between tasks are
-compared at the end.  If more than ``CARRIED`` suffixes start alike, each is
-compared with those nearest in order only, and a span may end some words
-before the longest match does.
+"""Find passages that documents share, by exact counts of word windows.
+
+Every window of ``min_words`` words holds an anchor: the position, among the
+``WINDOW`` first ones, whose next ``min_words - WINDOW + 1`` words have the
+least hash.  Copies of a window have their anchor at the same place, so a
+window can only be shared if the words at its anchor are.  Anchors are few and
+small, and counting the texts that hold them rules out most windows.
+
+The texts that hold each of the other windows are counted too, and the windows
+of several texts are merged to spans.  Counts are summed before rows are dealt
+out, and no group is compared row by row, so a passage may stand in any number
+of texts.
 
 Equal texts are compared once; each copy of ``min_words`` words or more is one
 span.  Repeats within one document do not count.  Texts with fewer words, null
@@ -23,82 +18,23 @@ included, have no spans.  Words are runs without ASCII white space.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from bidlens.llm.rows import map_rows
-from bidlens.llm.shingles import gram_hashes, mix, word_hashes
+from bidlens.llm.shingles import gram_hashes, word_hashes
 from bidlens.session import checkpoint_table
 
 WINDOW = 16
-CARRIED, EDGE = 5000, 8
 
 
-def minimisers(keys: np.ndarray) -> np.ndarray:
-    """Positions with the least key of some window; of equal keys the first."""
+def anchors(keys: np.ndarray) -> np.ndarray:
+    """For each run of ``WINDOW`` keys the position of its least one; of equal keys the first."""
     if len(keys) < WINDOW:
         return np.empty(0, np.int64)
-    windows = np.lib.stride_tricks.sliding_window_view(keys, WINDOW)
-    return np.unique(windows.argmin(1) + np.arange(len(windows)))
-
-
-def _surroundings(words: np.ndarray, at: np.ndarray, prefix: int) -> tuple[np.ndarray, np.ndarray]:
-    """Up to ``WINDOW - 1`` words after the prefix and, nearest first, before the position.
-
-    Each word is 4 bytes of its hash; places outside the text are 0.
-    """
-    short = (words >> np.uint64(32)).astype(">u4") | np.array(1, ">u4")
-    reach = WINDOW - 1
-    padded = np.concatenate([np.zeros(reach, ">u4"), short, np.zeros(reach, ">u4")])
-    steps = np.arange(reach)
-    return padded[at[:, None] + reach + prefix + steps].astype(">u4"), padded[at[:, None] + reach - 1 - steps].astype(">u4")
-
-
-def _columns(batches: pa.Table) -> dict[str, np.ndarray]:
-    matrix = lambda c: np.frombuffer(b"".join(batches[c].to_pylist()), ">u4").reshape(-1, WINDOW - 1)
-    return {"key": batches["key"].to_numpy(), "node": batches["node"].to_numpy(), "at": batches["at"].to_numpy(),
-            "right": matrix("right"), "left": matrix("left")}
-
-
-def _spans(table: dict[str, np.ndarray], prefix: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Nodes, starts and ends of the matches between suffixes of different documents.
-
-    For each number of words to the left, suffixes are sorted by the words of
-    the whole window, and equal neighbours match.
-    """
-    reach = WINDOW - 1
-
-    def running(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of the first 0, 1, ... words of each row, and how many words there are."""
-        out = np.zeros((len(words), reach + 1), np.uint64)
-        for k in range(reach):
-            out[:, k + 1] = mix(out[:, k] * np.uint64(3) + words[:, k].astype(np.uint64) + np.uint64(1))
-        return out, np.where((words == 0).any(1), (words == 0).argmax(1), reach)
-
-    (left, n_left), (right, n_right) = running(table["left"]), running(table["right"])
-    first, last = np.full(len(left), -1), np.full(len(left), -1)
-    for k in range(reach + 1):
-        rows = np.flatnonzero((n_left >= k) & (n_right >= reach - k))
-        if not len(rows):
-            continue
-        window = mix(table["key"][rows].view(np.uint64) + left[rows, k] * np.uint64(5) + right[rows, reach - k] * np.uint64(7))
-        order = np.lexsort((table["node"][rows], window))
-        rows, window = rows[order], window[order]
-        borders = np.concatenate([[0], np.flatnonzero(window[1:] != window[:-1]) + 1, [len(rows)]])
-        nodes = table["node"][rows]
-        several = nodes[borders[:-1]] != nodes[borders[1:] - 1]
-        matched = rows[np.repeat(several, np.diff(borders))]
-        last[matched] = k
-        first[matched] = np.where(first[matched] < 0, k, first[matched])
-    found = np.flatnonzero(first >= 0)
-    at = table["at"][found]
-    return table["node"][found], at - last[found], at + prefix + reach - first[found]
+    runs = np.lib.stride_tricks.sliding_window_view(keys, WINDOW)
+    return runs.argmin(1) + np.arange(len(runs))
 
 
 def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", min_words: int = 50) -> DataFrame:
@@ -112,71 +48,34 @@ def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", m
         if len(words) < min_words:
             return []
         keys = gram_hashes(words, prefix)
-        return [(i, node, len(words), np.unique(keys[minimisers(keys)]).view(np.int64).tolist())]
+        return [(i, node, len(words), np.unique(keys[anchors(keys)]).view(np.int64).tolist())]
 
-    found = checkpoint_table(map_rows(keyed, lambda: starts, f"id {id_type}, node long, words long, keys array<long>"), spark, "suffixes")
+    found = checkpoint_table(map_rows(keyed, lambda: starts, f"id {id_type}, node long, words long, keys array<long>"), spark, "anchors")
     classes = found.groupBy("node").agg(F.min("id").alias("first"), F.count("*").alias("copies"), F.max("words").alias("words"))
-    suffixes = found.select("node", F.explode("keys").alias("key"))
-    shared = suffixes.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a <> b").select("key")
-    kept = suffixes.join(shared, "key").groupBy("node").agg(F.collect_set("key").alias("keys"))
+    anchored = found.select("node", F.explode("keys").alias("key"))
+    shared = anchored.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a <> b").select("key")
+    kept = anchored.join(shared, "key").groupBy("node").agg(F.collect_set("key").alias("keys"))
     wanted = classes.join(kept, "node").select(F.col("node").alias("own"), "first", "keys")
     texts = keyed.join(wanted, (F.col("node") == F.col("own")) & F.col("id").eqNullSafe(F.col("first"))).select("node", "text", "keys")
 
-    def suffix_rows(node, t, wanted_keys):
+    def candidates(node, t, wanted_keys):
         words = word_hashes(t)
         keys = gram_hashes(words, prefix)
-        at = minimisers(keys)
-        at = at[np.isin(keys[at], np.array(wanted_keys, np.int64).view(np.uint64))]
-        right, left = _surroundings(words, at, prefix)
-        return zip([node] * len(at), at.tolist(), keys[at].view(np.int64).tolist(),
-                   map(bytes, right), map(bytes, left), strict=True)
-
-    # stored, as the sort reads them twice: to find the borders between tasks, then to deal them out
-    rows = checkpoint_table(map_rows(texts, lambda: suffix_rows, "node long, at long, key long, right binary, left binary"), spark, "suffix-rows")
-    order = ["key", "right", "left", "node", "at"]
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
-    out = T._parse_datatype_string("node long, start long, end long, part int, edge int, at long, key long, right binary, left binary")
-    arrow = to_arrow_schema(out)
-
-    def edges(table: pa.Table, side: int) -> pa.RecordBatch:
-        rows = [{**r, "start": None, "end": None, "edge": side} for r in table.to_pylist()]
-        return pa.RecordBatch.from_pylist(rows, schema=arrow)
-
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            table = pa.Table.from_batches([batch])
-            if waiting is None:
-                yield edges(table.slice(0, EDGE), 0)
-            else:
-                table = pa.concat_tables([waiting, table])
-            table = table.combine_chunks()
-            columns = _columns(table)
-            nodes, starts, ends = _spans(columns, prefix)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(nodes), pa.array(starts), pa.array(ends), *(pa.nulls(len(nodes), f.type) for f in list(arrow)[3:])], schema=arrow)
-            alike = int((columns["key"] == columns["key"][-1]).sum())
-            waiting = table.slice(len(table) - max(EDGE, min(alike, CARRIED)) if len(table) > EDGE else 0)
-        if waiting is not None:
-            yield edges(waiting.slice(max(0, len(waiting) - EDGE)), 1)
-
-    matches = checkpoint_table(ordered.mapInArrow(match, out), spark, "matches")
-    borders = matches.where("edge is not null").toArrow()       # at most 2 * EDGE rows for each task
-    spans = matches.where("edge is null").select("node", "start", "end")
-    if borders.num_rows:
-        extra = list(zip(*(x.tolist() for x in _spans(_columns(borders), prefix)), strict=True))
-        if extra:
-            spans = spans.union(spark.createDataFrame(extra, "node long, start long, end long"))
-
-    # overlapping and touching spans of a text become one
-    in_text = Window.partitionBy("node").orderBy("start", "end")
-    reach = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
-    merged = (spans.distinct().withColumn("new", F.coalesce((F.col("start") > reach).cast("int"), F.lit(1)))
+        starts = np.flatnonzero(np.isin(keys[anchors(keys)], np.array(wanted_keys, np.int64).view(np.uint64)))
+        return [(node, starts, gram_hashes(words, min_words)[starts].view(np.int64))]
+
+    # both tables are stored, so that the join can split a window of very many texts over tasks
+    windows = checkpoint_table(map_rows(texts, lambda: candidates, "node long, starts array<long>, windows array<long>"), spark, "windows")
+    windows = windows.select("node", F.inline(F.arrays_zip(F.col("starts").alias("start"), F.col("windows").alias("window"))))
+    repeated = windows.groupBy("window").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a <> b").select("window")
+    starts = windows.join(checkpoint_table(repeated, spark, "repeated-windows"), "window", "left_semi").select("node", "start")
+
+    # overlapping and touching windows of a text become one span
+    in_text = Window.partitionBy("node").orderBy("start")
+    apart = F.col("start") - F.lag("start").over(in_text) > min_words
+    merged = (starts.withColumn("new", F.coalesce(apart, F.lit(True)).cast("int"))
               .withColumn("span", F.sum("new").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
-              .groupBy("node", "span").agg(F.min("start").alias("first_word"), (F.max("end") - F.min("start")).alias("n_words")))
+              .groupBy("node", "span").agg(F.min("start").alias("first_word"), (F.max("start") - F.min("start") + min_words).alias("n_words")))
     single = classes.where("copies = 1").join(merged, "node").select(F.col("first").alias(id), "first_word", "n_words")
     copies = found.select("id", "node").join(classes.where("copies > 1").select("node", "words"), "node")
     return single.union(copies.select(F.col("id").alias(id), F.lit(0).cast("long"), "words"))

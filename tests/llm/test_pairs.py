@@ -72,6 +72,15 @@ def test_passages_equal_brute_force(spark, rows):
     assert found == expected
 
 
+def test_passages_around_a_very_common_line(spark):
+    """Pairs of texts share five words before a line that thousands of texts hold."""
+    line = " ".join(f"line{k}" for k in range(45))
+    before = lambda i: " ".join(f"before{i % 20 if i < 40 else i}x{k}" for k in range(5))
+    rows = [(i, f"start{i} {before(i)} {line} " + " ".join(f"after{i}x{k}" for k in range(9)), "x") for i in range(12_000)]
+    found = repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(map(tuple, found)) == [(i, 1, 50) for i in range(40)]
+
+
 def test_repeated_rows_and_null_ids(spark):
     rows = [(1, "a b c d e f", "x"), (1, "a b c d e f", "x"), (None, "a b c d e f", "x"), (2, None, "x"), (None, None, "x")]
     df = spark.createDataFrame(rows, SCHEMA)
