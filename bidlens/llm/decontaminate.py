@@ -7,6 +7,9 @@ some block, so the index misses none of them.  The candidates are then
 compared exactly by weighted shingles, where a shingle weighs less the more
 items hold it.
 
+A document shorter than an item is one window as a whole, so an item without
+its first or last words is found there too.
+
 A window without any shingle of an item has similarity 0 to all, so only
 windows around shared shingles get fingerprints.  Words are compared in lower
 case.  Items of fewer than five words are one shingle; items without words
@@ -103,7 +106,9 @@ class ItemIndex:
         sums = _sums(part, self.weigh(part))
         for size, (ids, sets, prints, near) in self.sizes.items():
             if size > len(part):
-                continue
+                if offset:      # the rest of a long document, whose windows are in the part before
+                    continue
+                size = len(part)
             windows = _fingerprints(sums, size)
             candidate = near[0][windows[:, 0]]
             for b in range(1, 8):

@@ -73,6 +73,15 @@ def test_benchmark_items_are_found(spark):
     assert drop_contaminated(docs, items).count() == 31
 
 
+def test_item_cut_at_either_end_is_found(spark):
+    words = [f"word{k}" for k in range(60)]
+    docs = spark.createDataFrame([(1, " ".join(words[:55])), (2, " ".join(words[5:])), (3, " ".join(words[:30]))], "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    found = {r["doc_id"]: (round(r["similarity"], 2), r["first_word"], r["n_words"]) for r in find_items(docs, items).collect()}
+    assert found == {1: (0.91, 0, 55), 2: (0.91, 0, 55)}
+    assert [r["doc_id"] for r in drop_contaminated(docs, items).collect()] == [3]
+
+
 def test_personal_data(spark):
     # invented addresses and numbers
     text = "é a.b@c.de_d@e.f 1.2.3.4 300.1.1.1 card 4041 8949 7460 8795, +1 (988) 555-2485 GB82 WEST 1234 5698 7654 32 call 555-123-4567"
