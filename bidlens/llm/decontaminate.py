@@ -5,7 +5,7 @@ fingerprints of 64 bits.  Fingerprints are indexed by 8 blocks: two that
 differ in at most ``radius`` bits differ in at most ``radius // 8`` bits of
 some block, so the index misses none of them.  The candidates are then
 compared exactly by weighted shingles, where a shingle weighs less the more
-items hold it.
+items of different text hold it.
 
 A document shorter than an item is one window as a whole, so an item without
 its first or last words is found there too.
@@ -14,21 +14,24 @@ A window without any shingle of an item has similarity 0 to all, so only
 windows around shared shingles get fingerprints.  Words are compared in lower
 case.  Items of fewer than five words are one shingle; items without words
 and null texts match nothing.  Items are shipped to the tasks in blocks of
-bounded size, each compared with all documents.
+bounded size, each compared with all documents before the next one is read.
+All blocks use the same weights; only those of shingles in several items are
+shipped, as any other shingle weighs 1.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidlens.llm.rows import keep_rows, map_rows
-from bidlens.llm.shingles import gram_hashes, word_hashes
+from bidlens.llm.rows import map_rows
+from bidlens.llm.shingles import gram_hashes, shingle_set, word_hashes
+from bidlens.session import checkpoint_table
 
 WORDS = 5
 ITEMS_PER_BLOCK = 20_000
@@ -52,12 +55,11 @@ def _fingerprints(sums: np.ndarray, size: int) -> np.ndarray:
 class ItemIndex:
     """The items of one shingle length, by number of shingles and block of the fingerprint."""
 
-    def __init__(self, items: list[tuple[object, np.ndarray]], words: int, radius: int):
-        self.words, self.radius = words, radius
+    def __init__(self, items: list[tuple[object, np.ndarray]], words: int, radius: int,
+                 common: np.ndarray, weights: np.ndarray):
+        self.words, self.radius, self.common, self.weights = words, radius, common, weights
         grams = [(i, gram_hashes(w, words)) for i, w in items]
-        holders = Counter(g for _, own in grams for g in np.unique(own).tolist())
-        self.known = np.array(sorted(holders), np.uint64)
-        self.weights = np.array([1 / holders[g] for g in self.known.tolist()])
+        self.known = np.unique(np.concatenate([own for _, own in grams]))
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[self.known >> np.uint64(64 - _FILTER_BITS)] = True
         by_size = defaultdict(list)
@@ -77,8 +79,10 @@ class ItemIndex:
         return maybe[self.known[place] == grams[maybe]]
 
     def weigh(self, grams: np.ndarray) -> np.ndarray:
-        place = np.minimum(np.searchsorted(self.known, grams), len(self.known) - 1)
-        return np.where(self.known[place] == grams, self.weights[place], 1.0)
+        if not len(self.common):
+            return np.ones(len(grams))
+        place = np.minimum(np.searchsorted(self.common, grams), len(self.common) - 1)
+        return np.where(self.common[place] == grams, self.weights[place], 1.0)
 
     def similarity(self, a: np.ndarray, b: np.ndarray) -> float:
         """Weighted Jaccard similarity of two sets of shingles."""
@@ -125,20 +129,34 @@ def _words(text: str | None) -> np.ndarray:
     return word_hashes((text or "").lower())
 
 
-def _finders(items: DataFrame, item_id: str, item_text: str, threshold: float, radius: int) -> list[Callable]:
+def _common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several different texts hold, sorted, and their weights: 1 / number of texts."""
+    def shingles(t):
+        words = _words(t)
+        return [(gram_hashes(words, len(words)).view(np.int64)[0], shingle_set(words, WORDS).view(np.int64))] if len(words) else []
+
+    held = map_rows(texts, lambda: shingles, "item long, shingles array<long>").select("item", F.explode("shingles").alias("shingle"))
+    counts = held.distinct().groupBy("shingle").count().where("count > 1").toArrow()
+    common = counts["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(common)
+    return common[order], 1 / counts["count"].to_numpy()[order]
+
+
+def _finders(items: DataFrame, item_id: str, item_text: str, threshold: float, radius: int) -> Iterator[Callable]:
     """For each block of items a function that builds its search: from a text to its matches by item."""
-    items = items.select(item_id, item_text)
+    items = checkpoint_table(items.select(F.col(item_id).alias("item"), F.col(item_text).alias("text")), items.sparkSession, "items")
     blocks = max(1, -(-items.count() // ITEMS_PER_BLOCK))
+    common, weights = _common_shingles(items.select("text"))
 
     def finder(block: int):
-        own = [tuple(r) for r in items.where(F.pmod(F.xxhash64(item_id, item_text), F.lit(blocks)) == block).collect()]
+        own = [tuple(r) for r in items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()]
 
         def make():
             by_words = defaultdict(list)
             for i, t in own:
                 if len(hashes := _words(t)):
                     by_words[min(WORDS, len(hashes))].append((i, hashes))
-            indexes = [ItemIndex(part, n, radius) for n, part in by_words.items()]
+            indexes = [ItemIndex(part, n, radius, common, weights) for n, part in by_words.items()]
 
             def find(text):
                 hashes = _words(text)
@@ -146,7 +164,7 @@ def _finders(items: DataFrame, item_id: str, item_text: str, threshold: float, r
             return find
         return make
 
-    return [finder(b) for b in range(blocks)]
+    return map(finder, range(blocks))
 
 
 def find_items(docs: DataFrame, items: DataFrame, id: str = "doc_id", text: str = "text", item_id: str = "item_id",
@@ -159,7 +177,7 @@ def find_items(docs: DataFrame, items: DataFrame, id: str = "doc_id", text: str
         def make():
             find = finder()
             return lambda i, t: [(i, item, *best) for item, best in find(t).items()]
-        return map_rows(docs.select(id, text), make, schema)
+        return checkpoint_table(map_rows(docs.select(id, text), make, schema), docs.sparkSession, "found-items")
 
     return reduce(DataFrame.union, map(compare, _finders(items, item_id, item_text, threshold, radius)))
 
@@ -167,12 +185,12 @@ def find_items(docs: DataFrame, items: DataFrame, id: str = "doc_id", text: str
 def drop_contaminated(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id",
                       item_text: str = "text", threshold: float = 0.8, radius: int = 20) -> DataFrame:
     """``docs`` without those that hold an item."""
-    def clean(finder):
+    def leaks(finder):
         def make():
             find = finder()
-            return lambda t: not find(t)
-        return make
+            return lambda t, digest: [(digest,)] if find(t) else []
+        found = map_rows(docs.select(text, F.md5(text)), make, "leak string")
+        return checkpoint_table(found, docs.sparkSession, "leaks")
 
-    for finder in _finders(items, item_id, item_text, threshold, radius):
-        docs = keep_rows(docs, clean(finder), text)
-    return docs
+    found = reduce(DataFrame.union, map(leaks, _finders(items, item_id, item_text, threshold, radius))).distinct()
+    return docs.join(found, F.md5(docs[text]) == found["leak"], "left_anti")

@@ -82,6 +82,22 @@ def test_item_cut_at_either_end_is_found(spark):
     assert [r["doc_id"] for r in drop_contaminated(docs, items).collect()] == [3]
 
 
+def test_item_weights_ignore_repeats_and_blocks(spark, monkeypatch):
+    words = lambda name, n: [f"{name}{k}" for k in range(n)]
+    question = words("question", 20)
+    texts = [words("word", 60), words("word", 60), *(question + words(f"answer{i}x", 25) for i in range(12))]
+    changed = lambda w, *at: " ".join("changed" if k in at else x for k, x in enumerate(w))
+    docs = [(0, changed(texts[0], 30)), *((i, changed(texts[i], 10, 44 - i % 3)) for i in range(2, 14))]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    items = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "item_id long, text string")
+    find = lambda: {(r["doc_id"], r["item_id"]): round(r["similarity"], 9) for r in find_items(docs, items).collect()}
+    found = find()
+    assert found[0, 0] == found[0, 1] == round(51 / 61, 9)
+    monkeypatch.setattr("bidlens.llm.decontaminate.ITEMS_PER_BLOCK", 5)
+    assert find() == found
+    assert drop_contaminated(docs, items).count() == 13 - len({d for d, _ in found})
+
+
 def test_personal_data(spark):
     # invented addresses and numbers
     text = "é a.b@c.de_d@e.f 1.2.3.4 300.1.1.1 card 4041 8949 7460 8795, +1 (988) 555-2485 GB82 WEST 1234 5698 7654 32 call 555-123-4567"
