@@ -9,9 +9,11 @@ reaches the threshold, so that a heading beside a long paragraph is not lost.
 
 Elements that never hold main text (navigation, footers, forms, scripts ...)
 and those whose class, id or role names such a part are left out before
-densities are computed.  Null html gives an empty text, and so does a page
+densities are computed.  A name counts only as a whole: ``comments-area`` is such
+a part, ``comments-open`` tells something about an article.  Null html gives an empty text, and so does a page
 without text.  Broken nesting is repaired as browsers do in common cases:
-blocks close an open paragraph, and unknown end tags are ignored.
+blocks close an open paragraph, content closes an open head, and unknown end
+tags are ignored.
 """
 
 from __future__ import annotations
@@ -33,10 +35,15 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
 #: Elements that never hold main text.
 ASIDE = frozenset("""aside audio button canvas datalist dialog embed footer form head iframe input map menu meter nav
     noscript object progress script select style svg template textarea title video""".split())
-_ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|modal"
-    r"|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|share|sharing|sidebar|signup|social"
-    r"|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
+#: Elements that may stand in a head.
+_IN_HEAD = frozenset("base link meta noscript script style template title".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 header hgroup".split())
+_NAME = (r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|modal|nav|navbar"
+         r"|navigation|newsletter|notice|pagination|popup|promo\w*|related|share|sharing|sidebar|signup|social|sponsor\w*"
+         r"|subscribe|toolbar|widget)")
+#: Words that only say that the name is that of a part of the page.
+_PART = r"(?:area|bar|block|box|buttons?|container|icons?|inner|items?|links?|list|main|posts?|primary|secondary|section|site|wrap|wrapper)"
+_ASIDE_NAMES = re.compile(rf"(?<!\S)(?:{_PART}[_-]+)*{_NAME}(?:[_-]+(?:{_NAME}|{_PART}))*(?!\S)", re.I)
 _ASIDE_ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
 
 
@@ -77,6 +84,8 @@ class _Tree(HTMLParser):
             self.at = node.parent
 
     def handle_starttag(self, tag, attributes):
+        if tag == "body" or self.at.tag == "head" and tag not in _IN_HEAD:
+            self._leave({"head"})
         if tag in ("html", "body"):
             return
         if tag in VOID:
@@ -109,6 +118,8 @@ class _Tree(HTMLParser):
             self._leave({tag}, {"table", "article", "main"} - {tag} if tag not in BLOCKS else frozenset())
 
     def handle_data(self, data):
+        if self.at.tag == "head" and not data.isspace():
+            self._leave({"head"})
         self.at.parts.append(data)
 
 

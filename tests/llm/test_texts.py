@@ -43,6 +43,12 @@ def test_main_text_leaves_out_other_parts():
     assert extract("<div>" * 5000 + "deep") == "deep"
 
 
+@pytest.mark.parametrize("start", ["<html><head><title>t</title><body>", "<head><meta charset=utf-8><title>t</title>",
+                                   "<body><div class='site-content has-sidebar'>", "<body><div class='entry-content comments-open'>"])
+def test_main_text_of_whole_articles(start):
+    assert extract(f"{start}<div><p>One two three four.</p><p>Five six seven.</p></div>") == "One two three four. Five six seven."
+
+
 def test_shared_lines(spark):
     rows = [(i, f"own {i}\n  Shared LINE\t\n\nÉ", "x") for i in range(10)] + [(10, None, "x"), (11, "", "x"), (12, "shared line\nshared line", "x")]
     got = {r["doc_id"]: r for r in drop_shared_lines(spark.createDataFrame(rows, "doc_id long, text string, n_lines string"), 10).collect()}
