@@ -3,9 +3,9 @@
 For every element of the page the density is its characters per tag, adjusted
 for links: text inside links counts against it.  The densities of an element's
 children are summed, and the subtree with the largest sum holds the main text.
-The lowest density on the path from the body to it is the threshold: the
-subtree grows to the highest element on that path, below the body, that
-reaches the threshold, so that a heading beside a long paragraph is not lost.
+The density of the whole page is the threshold: the subtree grows to its parent
+as long as the text this adds reaches the threshold or is a heading, so that
+the other sections of an article are not lost, but link lists stay out.
 
 Elements that never hold main text (navigation, footers, forms, scripts ...)
 and those whose class, id or role names such a part are left out before
@@ -133,6 +133,23 @@ def _in_order(root: _Node) -> list[_Node]:
     return found
 
 
+def _density(chars: int, tags: int, link_chars: int, link_tags: int, whole: float) -> float:
+    """Characters per tag, less for text in links; ``whole`` is the share of links in the page's text."""
+    if not chars:
+        return 0.0
+    tags = max(1, tags)
+    base = math.log(chars * link_chars / max(1, chars - link_chars) + whole * chars + math.e)
+    ratio = chars / max(1, link_chars) * tags / max(1, link_tags)
+    return chars / tags * math.log(max(ratio, 1.0 + 1e-9)) / base
+
+
+def _belongs(node: _Node, up: _Node, threshold: float, whole: float) -> bool:
+    """Whether the text that ``up`` has besides ``node`` is main text too."""
+    rest = [p for p in up.parts if p is not node and (p.strip() if isinstance(p, str) else p.chars and not p.aside)]
+    return all(isinstance(p, _Node) and p.tag in _HEADINGS for p in rest) or threshold <= _density(
+        up.chars - node.chars, up.tags - node.tags - 1, up.link_chars - node.link_chars, up.link_tags - node.link_tags, whole)
+
+
 def _best(root: _Node) -> _Node:
     nodes = _in_order(root)
     for node in reversed(nodes):
@@ -146,20 +163,13 @@ def _best(root: _Node) -> _Node:
             up.link_chars, up.link_tags = up.link_chars + node.link_chars, up.link_tags + node.link_tags
     whole = root.link_chars / max(1, root.chars)
     for node in reversed(nodes):
-        tags = max(1, node.tags)
-        if node.chars:
-            other = max(1, node.chars - node.link_chars)
-            base = math.log(node.chars * node.link_chars / other + whole * node.chars + math.e)
-            ratio = node.chars / max(1, node.link_chars) * tags / max(1, node.link_tags)
-            node.density = node.chars / tags * math.log(max(ratio, 1.0 + 1e-9)) / base
+        node.density = _density(node.chars, node.tags, node.link_chars, node.link_tags, whole)
         if node.parent:
             node.parent.sum += node.density
     best = max(nodes, key=lambda n: (n.sum or n.density, n.chars))
-    path = [best]
-    while path[-1].parent:
-        path.append(path[-1].parent)
-    threshold = min(n.density for n in path)
-    return next((n for n in reversed(path[:-1]) if n.density >= threshold), best)
+    while best.parent and best.parent.parent and _belongs(best, best.parent, root.density, whole):
+        best = best.parent
+    return best
 
 
 def _text(node: _Node) -> str:

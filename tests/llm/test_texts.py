@@ -43,6 +43,14 @@ def test_main_text_leaves_out_other_parts():
     assert extract("<div>" * 5000 + "deep") == "deep"
 
 
+def test_main_text_in_a_wrapper_without_links():
+    prose = "Some words of a long story, told in one sentence after the other. " * 5
+    links = "".join(f"<li><a href={k}>Other story {k}</a></li>" for k in range(12))
+    section = f"<div><p>{prose}</p><p>{prose}</p><p>{prose}</p></div>"
+    page = f"<body><div><ul>{links}</ul><div><h1>Head</h1>{section}{section}</div><ul>{links}</ul></div></body>"
+    assert extract(page) == " ".join(["Head", *(prose * 6).split()])
+
+
 @pytest.mark.parametrize("start", ["<html><head><title>t</title><body>", "<head><meta charset=utf-8><title>t</title>",
                                    "<body><div class='site-content has-sidebar'>", "<body><div class='entry-content comments-open'>"])
 def test_main_text_of_whole_articles(start):
