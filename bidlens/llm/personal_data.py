@@ -1,7 +1,7 @@
 """Find personal data in texts with regular expressions, checksums and context.
 
 Expressions propose spans; checks confirm them: value ranges for IP addresses,
-the Luhn sum for card numbers, mod 97 for IBANs and digit counts for phone
+the Luhn sum for card numbers, length by country and mod 97 for IBANs, and digit counts for phone
 numbers.  Every confirmed span has a score, raised by telling words just
 before it (``phone``, ``card``, ``iban`` ...).  National phone numbers without
 a country code are kept only if such a word stands there.
@@ -20,6 +20,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _CONTEXT = 40
+#: Countries by the number of characters of their IBANs.
+_IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU"}
+_IBAN = "|".join(rf"(?:{c.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}" for n, c in _IBAN_COUNTRIES.items())
 #: What may stand before a match: the end of the match before, or a character that cannot belong to it.
 _FRESH = r"(?:\G|(?<![{}]))"
 
@@ -45,7 +53,7 @@ KINDS = [
     Kind("ip", r"[0-9]\.[0-9]", _FRESH.format("0-9") + r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", "ip|address|host|server", 0.6),
     Kind("card", r"[0-9]{2}|[0-9][\x20-][0-9]", r"[0-9](?:[\x20-]?[0-9])++", "card|visa|credit|payment", 0.8),
     Kind("phone", r"\+[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]", "phone|tel|call|fax|mobile", 0.7),
-    Kind("iban", r"[A-Z]{2}[0-9]{2}", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])", "iban|account|bank|konto|compte|cuenta", 0.9),
+    Kind("iban", r"[A-Z]{2}[0-9]{2}", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBAN})(?![A-Za-z0-9])", "iban|account|bank|konto|compte|cuenta", 0.9),
     Kind("local_phone", r"[0-9]{3}[\x20.-][0-9]{3}", r"(?<![0-9+().-])\(?[0-9]{2,4}\)?[\x20.-][0-9]{3,4}[\x20.-][0-9]{3,4}(?![0-9.-])", "phone|tel|call|fax|mobile", 0.3, True),
 ]
 MIN_SCORE = 0.5

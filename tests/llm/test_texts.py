@@ -124,6 +124,13 @@ def test_personal_data(spark):
     assert not any(got[2][k] for k in spans) and len(got[3]["email"]) == 1
 
 
+def test_iban_before_other_capitals(spark):
+    # well-known sample numbers, no real accounts
+    text = "DE89 3704 0044 0532 0130 00 BIC COBADEFF, GB82WEST12345698765432 2024 and NO93 8601 1117 947 OSLO"
+    found = spark.createDataFrame([(text,)], "text string").select(find_personal_data(F.col("text"))["iban"].alias("iban")).first()["iban"]
+    assert [text[s["start"]:s["end"]] for s in found] == ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NO93 8601 1117 947"]
+
+
 def test_quality_measures_and_verdict(spark):
     text = "a b c d e f g a b c d e\na b\n\na b\n #x|"
     w = re.findall(r"[^\x20\x09-\x0D]+", text)
