@@ -48,7 +48,8 @@ def measure(text: str | None) -> tuple[int, ...]:
         if len(starts):
             covered = int(WINDOW + np.minimum(np.diff(starts), WINDOW).sum())
     lower = text.lower()
-    upper = sum(a != b for a, b in zip(text, lower)) if text != lower and len(text) == len(lower) else 0
+    # some capitals become two characters, and then each is compared on its own
+    upper = sum(a != b for a, b in zip(text, lower if len(text) == len(lower) else map(str.lower, text))) if text != lower else 0
     letters = len(text) - ascii_space
     return (n, letters, sum(map(text.count, SYMBOLS)), repeated, covered,
             len(np.unique(words)), upper, letters, text.count("!"), len(filled), ended)

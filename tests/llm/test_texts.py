@@ -131,6 +131,10 @@ def test_iban_before_other_capitals(spark):
     assert [text[s["start"]:s["end"]] for s in found] == ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NO93 8601 1117 947"]
 
 
+def test_capitals_whose_small_letters_are_longer():
+    assert measure("İSTANBUL AND ankara")[6] == 11
+
+
 def test_quality_measures_and_verdict(spark):
     text = "a b c d e f g a b c d e\na b\n\na b\n #x|"
     w = re.findall(r"[^\x20\x09-\x0D]+", text)
