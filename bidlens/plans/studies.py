@@ -244,19 +244,18 @@ def _vec_of(col: str, idx: list[int]):
 
 
 def mlp_error_retraining(spark: SparkSession, folder: str, target_f1: float = 0.4, max_rounds: int = 10,
-                         seed: int = 1234, epochs: int = 50) -> DataFrame:
+                         seed: int = 1234) -> DataFrame:
     """Error-driven retraining around a tanh MLP trained after SMOTE oversampling.
 
     Same loop as :func:`tree_error_retraining`: 30% pool, F1 of the positive
     class on the pool per round, 10% of false negatives and 20% of false
-    positives moved into training; each round's MLP trains at most
-    ``epochs`` epochs.
+    positives moved into training; each round's MLP trains until it stops
+    improving.
     """
     from bidlens.ml.mlp import fit_mlp
     from bidlens.ml.resample import smote
 
-    a = D.labelled(auctions(spark, folder))
-    design = D.fit_design(a)
+    design, a = fit_recipe(_features(spark, folder), "perceptron_loop")
     data = split_train_test(a, 0.3, seed, salt="pool").select(
         "auction_id", F.col("label").cast("int").alias("label"), "split", D.feature_array(design).alias("features"))
     data = checkpoint_table(data, spark, "mlp-retrain")
@@ -266,7 +265,7 @@ def mlp_error_retraining(spark: SparkSession, folder: str, target_f1: float = 0.
     fit_rows = checkpoint_table(over, spark, "mlp-retrain-smote")
     out = []
     for r in range(1, max_rounds + 1):
-        model = fit_mlp(fit_rows, design.size, (15, 30, 18), max_iter=epochs, seed=r)
+        model = fit_mlp(fit_rows, design.size, (15, 30, 18), seed=r)
         scores = model.score(pool.withColumn("x", F.col("features")), "auction_id")
         scored = pool.select("auction_id", "label").join(scores, "auction_id").select(
             "auction_id", "label", (F.col("score") >= 0.5).cast("int").alias("prediction"))
@@ -283,22 +282,20 @@ def mlp_error_retraining(spark: SparkSession, folder: str, target_f1: float = 0.
     return spark.createDataFrame(out, "round int, f1 double, train_rows bigint, pool_rows bigint")
 
 
-def logistic_click_study(spark: SparkSession, folder: str, seed: int = 42,
-                         grid_c=(1.0, 100.0, 10_000.0)) -> DataFrame:
+def logistic_click_study(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """Logistic study: profile, encode, reduce, split, fit, oversample, refit, tune, report.
 
     Returns (stage, metric, value): level profile summary, explained
     variance of the 20 components, then test accuracy, positive F1 and AUC
-    of the plain fit, the fit after SMOTE and the tuned fit (a reduced grid
-    of C values with l2, chosen by five stratified folds on training rows).
+    of the plain fit, the fit after SMOTE and the tuned fit (the whole
+    grid of candidates, compared by five stratified folds on training rows).
     """
     from bidlens.ml.resample import smote
     from bidlens.ml.tuning import grid_search_logistic
     from bidlens.operators.profile import profile_cardinality
     from bidlens.operators.sampling import stratified_folds
 
-    a = D.labelled(auctions(spark, folder))
-    design = D.fit_design(a)
+    design, a = fit_recipe(_features(spark, folder), "logistic")
     prof = profile_cardinality(a).groupBy("kind").count().collect()
     rows = [("profile", f"columns_{r['kind']}", float(r["count"])) for r in prof]
     base = split_train_test(a, 0.33, seed, salt="study").select(
@@ -335,8 +332,8 @@ def logistic_click_study(spark: SparkSession, folder: str, seed: int = 42,
     folds = stratified_folds(train.select("auction_id", "label", "features"), 5, seed)
     folds = checkpoint_table(folds, spark, "logit-folds").withColumn("label", F.col("label").cast("double")) \
         .withColumn("features", _vec("features"))
-    grid = grid_search_logistic(folds, penalties=["l2"], cs=list(grid_c), max_iters=[100])
+    grid = grid_search_logistic(folds)
     best = next(r for r in grid if r["best"])
     rows.append(("tuned", "best_C", best["C"]))
-    report("tuned", M.fit_logistic(plain, best["C"], "l2", 100))
+    report("tuned", M.fit_logistic(plain, best["C"], best["penalty"], best["max_iter"]))
     return spark.createDataFrame(rows, "stage string, metric string, value double")

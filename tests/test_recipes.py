@@ -10,6 +10,8 @@ def test_recipe_leaves_out_columns_and_encodes_the_rest(spark):
         "auction_id string, click int, win_price double, exchange string, has_gps boolean, `category_a.b` int, City string")
     assert select_features(rows, "tree_loop").columns == ["auction_id", "click", "has_gps", "City"]
     assert select_features(rows, "indexed").columns == ["auction_id", "click", "exchange", "has_gps", "category_a.b", "City"]
+    assert select_features(rows, "perceptron_loop").columns == ["auction_id", "click", "has_gps", "category_a.b", "City"]
+    assert select_features(rows, "logistic").columns == ["auction_id", "click", "win_price", "exchange", "has_gps", "category_a.b", "City"]
     design, labelled = fit_recipe(rows, "indexed")
     # a null and the text "null" share one feature
     assert design.names == ("category_a.b", "City=Paris", "City=null", "exchange=x", "exchange=y",
