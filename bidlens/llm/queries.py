@@ -6,15 +6,19 @@ Every function takes the session and the folder and reads whole tables.
 from __future__ import annotations
 
 import os
+from importlib import resources
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlens.llm import (bpe, decontaminate, kd_shards, language_id, line_dedup, main_text, personal_data, quality_votes,
-                         repeated_passages, similarity_join)
+                         ranked_search, repeated_passages, similarity_join)
 from bidlens.llm.rows import map_rows
 
+#: SQL that states what :func:`ranked_documents` returns.
+RANKED_DOCUMENTS_SQL = resources.files("bidlens.llm").joinpath("sql", "ranked_documents.sql").read_text()
+
 SHARDS = 40
 SHARED_LINE_DOCUMENTS = 10
 
@@ -120,5 +124,10 @@ def token_digests(spark: SparkSession, folder: str, vocabulary: str | None = Non
     return map_rows(docs, make, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that fit each item of the benchmark best, by shared terms."""
+    return ranked_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
 def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
