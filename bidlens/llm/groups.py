@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from bidlens.llm.rows import SLICE
 from bidlens.session import checkpoint_table
 
 
@@ -57,6 +60,33 @@ def map_groups(df: DataFrame, keys: list[str], work: Callable[[pa.Table], Iterab
     return df.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, out)
 
 
+def in_runs(df: DataFrame, key: str, order: list) -> DataFrame:
+    """``df`` with the rows of each ``key`` together in one partition, sorted by ``order``."""
+    return df.repartition(key).sortWithinPartitions(key, *order)
+
+
+def map_runs(df: DataFrame, work: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+    """Apply ``work`` to each run of rows with equal first column; it yields output rows.
+
+    ``work`` gets that value and an iterator over the other columns, which
+    reads rows as they come, so a run may have any length.
+    """
+    out = T._parse_datatype_string(schema)
+    arrow = to_arrow_schema(out)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE):
+                yield from zip(*(c.to_pylist() for c in batch.slice(start, SLICE).columns), strict=True)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made = (row for key, own in groupby(rows(batches), itemgetter(0)) for row in work(key, (r[1:] for r in own)))
+        while part := list(islice(made, SLICE)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*part, strict=True), arrow, strict=True)], schema=arrow)
+
+    return df.mapInArrow(run, out)
+
+
 def components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """The connected component of every node of ``edges``: ``node`` and ``component``, its least node.
 

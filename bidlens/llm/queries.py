@@ -12,8 +12,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlens.llm import (bpe, decontaminate, kd_shards, language_id, line_dedup, main_text, personal_data, quality_votes,
-                         ranked_search, repeated_passages, similarity_join)
+from bidlens.llm import (bpe, conversation_repair, decontaminate, kd_shards, language_id, line_dedup, main_text, personal_data,
+                         quality_votes, ranked_search, repeated_passages, similarity_join)
+from bidlens.llm.groups import map_runs
 from bidlens.llm.rows import map_rows
 
 #: SQL that states what :func:`ranked_documents` returns.
@@ -129,5 +130,22 @@ def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
     return ranked_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
+def repaired_conversations(conversations: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of every conversation, with a digest of its repaired turns."""
+    import hashlib
+
+    repairs, turns = conversation_repair.repair_conversations(conversations)
+
+    def digest(conversation, rows):
+        sha = hashlib.sha256()
+        for k, (role, text) in enumerate(rows):
+            sha.update(f"{chr(10) if k else ''}{role}:{text}".encode())
+        return [(conversation, sha.hexdigest())]
+
+    id_type = conversations.schema["conv_id"].dataType.simpleString()
+    digests = map_runs(turns.select("conv_id", "role", "text"), digest, f"conv_id {id_type}, repaired_sha256 string")
+    return repairs.join(digests, "conv_id", "left").fillna(hashlib.sha256().hexdigest(), "repaired_sha256")
+
+
 def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
