@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlens.llm import (bpe, conversation_repair, decontaminate, kd_shards, language_id, line_dedup, main_text, personal_data,
+from bidlens.llm import (bpe, conversation_repair, decontaminate, kd_shards, language_id, language_model, line_dedup, main_text, personal_data,
                          quality_votes, ranked_search, repeated_passages, similarity_join)
 from bidlens.llm.groups import map_runs
 from bidlens.llm.rows import map_rows
@@ -147,5 +147,15 @@ def repaired_conversations(conversations: DataFrame) -> DataFrame:
     return repairs.join(digests, "conv_id", "left").fillna(hashlib.sha256().hexdigest(), "repaired_sha256")
 
 
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every document is, learned from six sevenths of them.
+
+    Documents whose crc32 of the id leaves 2 modulo 7 are held out of learning.
+    """
+    held_out = F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 7 == 2
+    scored = language_model.score_texts(read_table(spark, folder, "documents"), ~held_out)
+    return scored.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
 def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

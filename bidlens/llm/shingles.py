@@ -30,33 +30,34 @@ def _power_table(n: int) -> np.ndarray:
     return _powers
 
 
-def _chunk_hashes(data: bytes) -> np.ndarray:
+def hashed_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and the first byte of every word."""
     b = np.frombuffer(data, np.uint8)
     word = ~_SPACE[b]
     edge = np.flatnonzero(np.diff(word, prepend=False, append=False))
     starts, ends = edge[::2], edge[1::2]
     if not len(starts):
-        return np.empty(0, np.uint64)
+        return np.empty(0, np.uint64), starts
     lengths = ends - starts
     letters = b[word].astype(np.uint64)
     first = np.cumsum(lengths) - lengths
     place = np.arange(len(letters)) - np.repeat(first, lengths)
     letters += np.uint64(1)
     letters *= _power_table(int(lengths.max()))[place]
-    return mix(np.add.reduceat(letters, first))
+    return mix(np.add.reduceat(letters, first)), starts
 
 
 def word_hashes(text: str | None) -> np.ndarray:
     """The 64-bit hash of every word of ``text`` in order; none for null."""
     data = (text or "").encode()
     if len(data) <= _CHUNK:
-        return _chunk_hashes(data)
+        return hashed_words(data)[0]
     parts, start = [], 0
     while start < len(data):
         end = min(start + _CHUNK, len(data))
         while end < len(data) and not _SPACE[data[end]]:
             end += 1
-        parts.append(_chunk_hashes(data[start:end]))
+        parts.append(hashed_words(data[start:end])[0])
         start = end
     return np.concatenate(parts)
 
