@@ -25,7 +25,7 @@ from bidlens.llm.shingles import mix
 ORDERS = (2, 3, 4, 6)
 GATES = 4
 BLOCK = 256
-CHUNK = 1 << 18
+CHUNK = 1 << 16
 END = 0xFF              # no byte of UTF-8
 SCALE = 10.0            # log-odds are stored as bytes, in steps of 1 / SCALE
 _BEFORE = 8             # bytes of context kept before each piece
@@ -70,7 +70,7 @@ class Piece:
         self.lengths = code.lengths[pair]
         ends = np.cumsum(self.lengths)
         place = np.arange(ends[-1]) + np.repeat(code.starts[pair] - (ends - self.lengths), self.lengths)
-        self.nodes, self.bits = code.nodes[place], code.bits[place]
+        self.nodes, self.bits = code.nodes.take(place), code.bits.take(place)
         self.history, self.sizes, self.slots = history, sizes, slots
 
     def contexts(self) -> Iterator[np.ndarray]:
@@ -124,12 +124,12 @@ class BitMixer:
         self.code, self.tables, self.weights = code, tables, weights.astype(np.float32)
 
     def _inputs(self, piece: Piece) -> tuple[list[np.ndarray], np.ndarray]:
-        found = [table[slot] for table, slot in zip(self.tables, piece.contexts(), strict=True)]
+        found = [table.take(slot) for table, slot in zip(self.tables, piece.contexts(), strict=True)]
         gate = sum((x != 0).view(np.uint8) for x in found[-(GATES - 1):])
         return [x.astype(np.float32) for x in found], gate
 
     def _mixed(self, inputs: list[np.ndarray], gate: np.ndarray) -> np.ndarray:
-        return sum(self.weights[:, k][gate] * x for k, x in enumerate(inputs))
+        return sum(self.weights[:, k].take(gate) * x for k, x in enumerate(inputs))
 
     def step_sums(self, texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Gradient and second derivatives of the loss by weight, for each gate."""
