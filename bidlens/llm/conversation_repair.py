@@ -165,9 +165,10 @@ def repair_conversations(turns: DataFrame, id: str = "conv_id", turn: str = "tur
                         F.coalesce(text, F.lit(" ")).alias("text")).withColumn("digest", F.md5("text"))
     earlier = Window.partitionBy("id", "role", "digest").orderBy(F.asc_nulls_first("turn"))
     ends_well = F.right(F.rtrim("text", F.lit(SPACE)), F.lit(1)).isin(".", "!", "?")
-    fault = (F.when(F.btrim("text", F.lit(SPACE)) == "", "blank").when(F.row_number().over(earlier) > 1, "duplicate")
-             .when(~ends_well, "truncated").otherwise(""))
-    faults = rows.select("id", "turn", "role", "digest", fault.alias("fault"))
+    own_fault = F.when(F.btrim("text", F.lit(SPACE)) == "", "blank").when(~ends_well, "truncated").otherwise("")
+    repeated = (F.col("fault") != "blank") & (F.row_number().over(earlier) > 1)
+    faults = (rows.select("id", "turn", "role", "digest", own_fault.alias("fault"))
+              .withColumn("fault", F.when(repeated, "duplicate").otherwise(F.col("fault"))))
     order = [F.asc_nulls_first("turn"), "role", "digest", F.col("fault") == "duplicate"]
     summaries = checkpoint_table(map_runs(in_runs(faults, "id", order).select("id", "turn", F.left("role", F.lit(1)), "fault"), _summary,
                          f"{id} {id_type}, gaps long, blank long, duplicate long, truncated long, illegal long, cost long, audit string"), turns.sparkSession, "repairs")
