@@ -38,7 +38,7 @@ def reference_sql(name: str) -> str:
     if not needed:
         return body
     ctes = ",\n".join(f"{s} AS (\n{_strip_comments(_text(s))}\n)" for s in needed)
-    body = body.strip()
+    body = _strip_comments(body).strip()
     if body.upper().startswith("WITH "):
         return f"WITH {ctes},\n{body[5:]}"
     return f"WITH {ctes}\n{body}"

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from bidlens.plans import etl, evaluation, exploration, prep, reports
+from bidlens.plans import audience, etl, evaluation, exploration, prep, reports
 from bidlens.streaming import labels
 from bidlens.plans.reference_sql import available, reference_sql
 from tests.oracle import assert_same, duck
 
 JOBS = {}
-for module in (etl, evaluation, exploration, prep, reports, labels):
+for module in (audience, etl, evaluation, exploration, prep, reports, labels):
     for name in available():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
@@ -28,7 +28,7 @@ ODD = ["clean_auction_logs", "build_report_table", "ctr_by_weekday", "unique_auc
        "auction_event_pivot", "duplicate_event_rows", "validate_tracking_log",
        "campaign_daily_delivery", "missing_media_audit", "category_flags", "os_labels",
        "campaign_spans", "parse_lookup_responses", "latest_lookup_responses", "price_deciles",
-       "click_delay_profile", "numeric_summary"]
+       "click_delay_profile", "numeric_summary", "click_rate_by_exposure", "campaign_audience_overlap", "click_history_features"]
 
 
 @pytest.mark.parametrize("name", ODD)
