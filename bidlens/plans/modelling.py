@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from bidlens.ml import design as D
 from bidlens.ml import linalg as L
 from bidlens.ml import models as M
+from bidlens.ml.perceptrons import grid_search_perceptrons
 from bidlens.ml.transforms import normalize_array
 from bidlens.ml.tuning import grid_search_logistic, recursive_elimination
 from bidlens.operators.sampling import holdout_lowest, stratified_folds
@@ -114,6 +115,15 @@ def tune_logistic_grid(spark: SparkSession, folder: str, output: str | None = No
                                  "penalty string, C double, max_iter int, mean_accuracy double, best boolean")
 
 
+def tune_mlp_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean accuracy over five folds of 4,950 perceptrons with one hidden layer, and the best of them."""
+    design, t = prepared(spark, folder)
+    train = stratified_folds(t.filter(~F.col("held_out")).select("auction_id", "label", "x"), 5, SEED)
+    rows = grid_search_perceptrons(train, design.size)
+    return spark.createDataFrame([(*r.values(),) for r in rows],
+                                 "max_iter int, alpha double, hidden_units int, random_state int, mean_accuracy double, best boolean")
+
+
 # Matrix factorisation ------------------------------------------------------------------
 
 
