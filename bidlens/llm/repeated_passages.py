@@ -1,15 +1,19 @@
-"""Find passages that documents share, by exact counts of word windows.
+"""Find passages that documents share, with a sparse suffix array.
 
-Every window of ``min_words`` words holds an anchor: the position, among the
-``WINDOW`` first ones, whose next ``min_words - WINDOW + 1`` words have the
-least hash.  Copies of a window have their anchor at the same place, so a
-window can only be shared if the words at its anchor are.  Anchors are few and
-small, and counting the texts that hold them rules out most windows.
+A suffix is a text from one of its words on.  Only suffixes at anchors are kept:
+of each ``WINDOW`` positions in a row, the one whose next ``min_words - WINDOW + 1``
+words have the least hash.  Copies of a passage have their anchors at the same
+places, so a window of ``min_words`` words can only be shared if the words at its anchor are.
 
-The texts that hold each of the other windows are counted too, and the windows
-of several texts are merged to spans.  Counts are summed before rows are dealt
-out, and no group is compared row by row, so a passage may stand in any number
-of texts.
+Suffixes are sorted by a hash of those words, which brings equal starts together
+as well as their order would, and by text.  So a start stands in several texts
+if two neighbours have it.  Rows are sorted in ranges over many tasks, and the
+rows at the borders are compared too, so a passage may stand in any number of texts.
+
+Matches at anchors are then extended to the left: the suffixes that start up to
+``WINDOW - 1`` words earlier are sorted by their first ``min_words`` words and
+compared in the same way.  They are extended to the right by joining matches
+that overlap or touch.
 
 Equal texts are compared once; each copy of ``min_words`` words or more is one
 span.  Repeats within one document do not count.  Texts with fewer words, null
@@ -18,7 +22,10 @@ included, have no spans.  Words are runs without ASCII white space.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +44,30 @@ def anchors(keys: np.ndarray) -> np.ndarray:
     return runs.argmin(1) + np.arange(len(runs))
 
 
+def shared_starts(suffixes: DataFrame, start: str) -> DataFrame:
+    """The values of ``start`` that suffixes of different texts (``node``) have, found by comparing sorted neighbours."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            starts, nodes = (batch[c].to_numpy() for c in (start, "node"))
+            if not len(starts):
+                continue
+            if last is None:
+                yield pa.record_batch({start: starts[:1], "node": nodes[:1], "border": [True]})
+            else:
+                starts, nodes = np.append(last[0], starts), np.append(last[1], nodes)
+            found = np.unique(starts[1:][(starts[1:] == starts[:-1]) & (nodes[1:] != nodes[:-1])])
+            yield pa.record_batch({start: found, "node": np.zeros(len(found), np.int64), "border": np.zeros(len(found), bool)})
+            last = starts[-1:], nodes[-1:]
+        if last:
+            yield pa.record_batch({start: last[0], "node": last[1], "border": [True]})
+
+    ordered = suffixes.select(start, "node").repartitionByRange(start, "node").sortWithinPartitions(start, "node")
+    found = checkpoint_table(ordered.mapInArrow(compare, f"{start} long, node long, border boolean"), suffixes.sparkSession, "neighbours")
+    across = found.where("border").groupBy(start).agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a <> b")
+    return found.where("NOT border").select(start).union(across.select(start)).distinct()
+
+
 def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", min_words: int = 50) -> DataFrame:
     """A row for each repeated span: the id, ``first_word`` (from 0) and ``n_words``."""
     spark, prefix = docs.sparkSession, min_words - WINDOW + 1
@@ -53,8 +84,7 @@ def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", m
     found = checkpoint_table(map_rows(keyed, lambda: starts, f"id {id_type}, node long, words long, keys array<long>"), spark, "anchors")
     classes = found.groupBy("node").agg(F.min("id").alias("first"), F.count("*").alias("copies"), F.max("words").alias("words"))
     anchored = found.select("node", F.explode("keys").alias("key"))
-    shared = anchored.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a <> b").select("key")
-    kept = anchored.join(shared, "key").groupBy("node").agg(F.collect_set("key").alias("keys"))
+    kept = anchored.join(shared_starts(anchored, "key"), "key").groupBy("node").agg(F.collect_set("key").alias("keys"))
     wanted = classes.join(kept, "node").select(F.col("node").alias("own"), "first", "keys")
     texts = keyed.join(wanted, (F.col("node") == F.col("own")) & F.col("id").eqNullSafe(F.col("first"))).select("node", "text", "keys")
 
@@ -67,8 +97,8 @@ def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", m
     # both tables are stored, so that the join can split a window of very many texts over tasks
     windows = checkpoint_table(map_rows(texts, lambda: candidates, "node long, starts array<long>, windows array<long>"), spark, "windows")
     windows = windows.select("node", F.inline(F.arrays_zip(F.col("starts").alias("start"), F.col("windows").alias("window"))))
-    repeated = windows.groupBy("window").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a <> b").select("window")
-    starts = windows.join(checkpoint_table(repeated, spark, "repeated-windows"), "window", "left_semi").select("node", "start")
+    repeated = checkpoint_table(shared_starts(windows, "window"), spark, "repeated-windows")
+    starts = windows.join(repeated, "window", "left_semi").select("node", "start")
 
     # overlapping and touching windows of a text become one span
     in_text = Window.partitionBy("node").orderBy("start")
