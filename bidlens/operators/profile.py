@@ -105,7 +105,7 @@ def profile_cardinality(df: DataFrame, exclude=("auction_id",), limit: int = 40)
     cols = [c for c in df.columns if c not in exclude]
     aggs = []
     for c in cols:
-        aggs.append((F.count_distinct(F.col(c)) + F.max(F.col(c).isNull().cast("int"))).alias(c))
+        aggs.append((F.count_distinct(F.col(c)) + F.coalesce(F.max(F.col(c).isNull().cast("int")), F.lit(0))).alias(c))
     wide = df.agg(*aggs)
     text = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
     rows = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("long").alias("levels"),

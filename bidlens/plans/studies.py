@@ -18,7 +18,8 @@ from bidlens.ml import design as D
 from bidlens.ml import linalg as L
 from bidlens.ml import models as M
 from bidlens.ml.recipes import fit_recipe, select_features, text_and_numbers
-from bidlens.ml.transforms import index_strings, normalize_array
+from bidlens.ml.transforms import index_strings, normalize_array, quantile_buckets, split_creative_size
+from bidlens.ml.trees import grow_tree
 from bidlens.ml.tuning import recursive_elimination
 from bidlens.operators import enrich, metrics
 from bidlens.operators import reports as R
@@ -106,7 +107,7 @@ def svd_svm_study(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
 
 def tree_error_retraining(spark: SparkSession, folder: str, target_f1: float = 0.4,
                           max_rounds: int = 10, threshold: float = 0.1, seed: int = 1234) -> DataFrame:
-    """Fit a tree, move sampled errors from the pool into training, refit; F1 per round.
+    """Fit a tree of any depth, move sampled errors from the pool into training, refit; F1 per round.
 
     The pool is 30% of auctions; each round scores the pool at ``threshold``,
     stops once positive-class F1 reaches ``target_f1``, and otherwise moves
@@ -121,10 +122,7 @@ def tree_error_retraining(spark: SparkSession, folder: str, target_f1: float = 0
     pool = data.filter(F.col("split") == "test").drop("split")
     out = []
     for r in range(1, max_rounds + 1):
-        tv = train.withColumn("features", _vec("x"))
-        model = M.fit_tree(tv, impurity="gini", balanced=False)
-        scored = M.positive_probability(model, pool.withColumn("features", _vec("x")))
-        scored = scored.select("auction_id", F.col("label").cast("int").alias("label"),
+        scored = grow_tree(train, design.size, seed=seed).score(pool).select("auction_id", F.col("label").cast("int").alias("label"),
                                (F.col("score") >= threshold).cast("int").alias("prediction"))
         f1 = metrics.positive_f1(scored, split=None).first()["f1"]
         out.append((r, float(f1), train.count(), pool.count()))
@@ -167,8 +165,10 @@ def _metric_rows(scored: DataFrame) -> DataFrame:
 
 def _reduced(spark: SparkSession, folder: str, k: int, seed: int):
     """Split 5% validation, 15% test, rest train; SVD of normalised rows fitted on train."""
-    a = D.labelled(auctions(spark, folder))
-    design = D.fit_design(a)
+    rows = split_creative_size(select_features(_features(spark, folder), "comparison")).drop("creative_size")
+    rows = quantile_buckets(rows, "win_price").withColumn("win_price", F.col("win_price_bucket").cast("string"))
+    a = D.labelled(rows.drop("win_price_bucket", "win_price_lower", "win_price_upper"))
+    design = D.fit_design(a, *text_and_numbers(a))
     outer = split_train_test(a, 0.05, seed, salt="validation")
     inner = split_train_test(outer.filter(F.col("split") == "train").drop("split"), 0.15, seed, salt="test")
     parts = outer.filter(F.col("split") == "test").withColumn("split", F.lit("validation")).unionByName(inner)
@@ -186,7 +186,8 @@ def _reduced(spark: SparkSession, folder: str, k: int, seed: int):
 def five_model_comparison(spark: SparkSession, folder: str, seed: int = 42, boost_rounds: int = 100) -> DataFrame:
     """Linear SVM, feature-eliminated logistic, AdaBoost, Gaussian NB and MLP on one split.
 
-    Features are the 15 leading SVD components of L2-normalised design rows
+    The feature table's sizes are split into width and height and its prices
+    into deciles.  Features are the 15 leading SVD components of L2-normalised rows
     (fitted on training rows), normalised again; training rows are
     rebalanced with SMOTE then Tomek-link cleaning.  Reports accuracy on
     train, test and validation, and per-class metrics and confusion counts.
