@@ -130,7 +130,7 @@ def kd_shards(rows: DataFrame, dimensions: list[Column], weight: Column, tie: Co
         "tie": F.shiftright(F.coalesce(tie.cast("long"), F.lit(0)), 32 - _TIE_BITS),
         "spread": F.shiftrightunsigned(F.xxhash64(id), 64 - _ID_BITS),
     }
-    kept = [c for c in rows.columns if c not in (*place, "shard")]
+    kept = [c for c in rows.columns if c != "shard"]
     stored = checkpoint_table(rows.select(F.struct(*kept).alias("row"), *[c.alias(k) for k, c in place.items()]), spark, "kd-rows")
     n_dims = len(dimensions)
     ends = [f(F.element_at("dims", d + 1)) for d in range(n_dims) for f in (F.min, F.max)]

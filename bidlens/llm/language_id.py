@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from bidlens.llm.rows import keep_rows, map_rows
 
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _LEVEL = 6
 _BLOCK = 500
 
@@ -78,7 +77,7 @@ def predictor(samples: LanguageSamples, min_margin: float = 0.001) -> Callable[[
             dict_data=dictionary, write_content_size=False, write_dict_id=False, level=_LEVEL).compress
 
     def predict(text: str | None) -> tuple[str, float, bool]:
-        if not packers or not text or not _LETTER.search(text):
+        if not packers or not text or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, True
         plain = _plain(text)
         step = -(-len(plain) // max(1, round(len(plain) / _BLOCK)))

@@ -3,9 +3,10 @@
 For every element of the page the density is its characters per tag, adjusted
 for links: text inside links counts against it.  The densities of an element's
 children are summed, and the subtree with the largest sum holds the main text.
-The density of the whole page is the threshold: the subtree grows to its parent
-as long as the text this adds reaches the threshold or is a heading, so that
-the other sections of an article are not lost, but link lists stay out.
+From there the text grows outwards to everything around it, so that short
+sections beside long ones are not lost.  Only blocks that are lists of links by
+their density stay out: most of their text is in links, of which they have
+``LINKS`` or more, and they are less dense than the whole page.
 
 Elements that never hold main text (navigation, footers, forms, scripts ...)
 and those whose class, id or role names such a part are left out before
@@ -13,13 +14,14 @@ densities are computed.  A name counts only as a whole: ``comments-area`` is suc
 a part, ``comments-open`` tells something about an article.  Null html gives an empty text, and so does a page
 without text.  Broken nesting is repaired as browsers do in common cases:
 blocks close an open paragraph, content closes an open head, and unknown end
-tags are ignored.
+tags and declarations are ignored.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 from pyspark.sql import DataFrame
@@ -37,7 +39,7 @@ ASIDE = frozenset("""aside audio button canvas datalist dialog embed footer form
     noscript object progress script select style svg template textarea title video""".split())
 #: Elements that may stand in a head.
 _IN_HEAD = frozenset("base link meta noscript script style template title".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 header hgroup".split())
+LINKS = 3
 _NAME = (r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|modal|nav|navbar"
          r"|navigation|newsletter|notice|pagination|popup|promo\w*|related|share|sharing|sidebar|signup|social|sponsor\w*"
          r"|subscribe|toolbar|widget)")
@@ -64,7 +66,7 @@ def _is_aside(tag: str, attributes: list[tuple[str, str | None]], inside_article
     if tag in ("html", "body", "article", "main"):
         return False
     values = dict(attributes)
-    return ("hidden" in values or values.get("aria-hidden") == "true" or (values.get("role") or "").lower() in _ASIDE_ROLES
+    return ("hidden" in values or (values.get("role") or "").lower() in _ASIDE_ROLES
             or bool(_ASIDE_NAMES.search(f"{values.get('class') or ''} {values.get('id') or ''}")))
 
 
@@ -74,14 +76,24 @@ class _Tree(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = _Node("html", None)
+        self.open = Counter()       # elements above and at the current place, by tag
+
+    def parse_marked_section(self, i, report=1):
+        """Skip ``<![...>``, which browsers take for a comment."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else -1
 
     def _leave(self, tags: frozenset[str] | set[str], within: frozenset[str] | set[str] = frozenset()) -> None:
         """Close the nearest open element of ``tags``, looking no further than ``within``."""
-        node = self.at
+        if not any(self.open[t] for t in tags):
+            return
+        node, left = self.at, []
         while node.parent and node.tag not in tags and node.tag not in within:
+            left.append(node.tag)
             node = node.parent
         if node.parent and node.tag in tags:
             self.at = node.parent
+            self.open.subtract([*left, node.tag])
 
     def handle_starttag(self, tag, attributes):
         if tag == "body" or self.at.tag == "head" and tag not in _IN_HEAD:
@@ -102,11 +114,8 @@ class _Tree(HTMLParser):
             self._leave({"dd", "dt"}, {"dl"})
         elif tag == "option":
             self._leave({"option"}, {"select"})
-        article, node = False, self.at
-        if tag == "header":
-            while node and not article:
-                article, node = node.tag in ("article", "main"), node.parent
-        made = _Node(tag, self.at, _is_aside(tag, attributes, article))
+        made = _Node(tag, self.at, _is_aside(tag, attributes, bool(self.open["article"] or self.open["main"])))
+        self.open[tag] += 1
         self.at.parts.append(made)
         self.at = made
 
@@ -143,11 +152,8 @@ def _density(chars: int, tags: int, link_chars: int, link_tags: int, whole: floa
     return chars / tags * math.log(max(ratio, 1.0 + 1e-9)) / base
 
 
-def _belongs(node: _Node, up: _Node, threshold: float, whole: float) -> bool:
-    """Whether the text that ``up`` has besides ``node`` is main text too."""
-    rest = [p for p in up.parts if p is not node and (p.strip() if isinstance(p, str) else p.chars and not p.aside)]
-    return all(isinstance(p, _Node) and p.tag in _HEADINGS for p in rest) or threshold <= _density(
-        up.chars - node.chars, up.tags - node.tags - 1, up.link_chars - node.link_chars, up.link_tags - node.link_tags, whole)
+def _is_link_list(node: _Node, threshold: float) -> bool:
+    return node.tag in BLOCKS and node.link_tags >= LINKS and 2 * node.link_chars > node.chars and node.density < threshold
 
 
 def _best(root: _Node) -> _Node:
@@ -167,7 +173,10 @@ def _best(root: _Node) -> _Node:
         if node.parent:
             node.parent.sum += node.density
     best = max(nodes, key=lambda n: (n.sum or n.density, n.chars))
-    while best.parent and best.parent.parent and _belongs(best, best.parent, root.density, whole):
+    while best.parent:
+        for part in best.parent.parts:
+            if isinstance(part, _Node) and part is not best and not part.aside:
+                part.aside = _is_link_list(part, root.density)
         best = best.parent
     return best
 

@@ -2,8 +2,8 @@
 
 Expressions propose spans; checks confirm them: value ranges for IP addresses,
 the Luhn sum for card numbers, length by country and mod 97 for IBANs, and digit counts for phone
-numbers.  Every confirmed span has a score, raised by telling words just
-before it (``phone``, ``card``, ``iban`` ...).  National phone numbers without
+numbers.  Every confirmed span has a score, raised by telling words in the
+40 characters before it (``phone``, ``card``, ``iban`` ...).  National phone numbers without
 a country code are kept only if such a word stands there.
 
 All work is done by built-in SQL functions.  Offsets count code points from 0
@@ -54,7 +54,7 @@ KINDS = [
     Kind("card", r"[0-9]{2}|[0-9][\x20-][0-9]", r"[0-9](?:[\x20-]?[0-9])++", "card|visa|credit|payment", 0.8),
     Kind("phone", r"\+[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]", "phone|tel|call|fax|mobile", 0.7),
     Kind("iban", r"[A-Z]{2}[0-9]{2}", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBAN})(?![A-Za-z0-9])", "iban|account|bank|konto|compte|cuenta", 0.9),
-    Kind("local_phone", r"[0-9]{3}[\x20.-][0-9]{3}", r"(?<![0-9+().-])\(?[0-9]{2,4}\)?[\x20.-][0-9]{3,4}[\x20.-][0-9]{3,4}(?![0-9.-])", "phone|tel|call|fax|mobile", 0.3, True),
+    Kind("local_phone", r"[0-9]{3}[\x20.-][0-9]{3}", r"(?<![0-9+().-])(?<![0-9][\x20.-])\(?[0-9]{2,4}\)?[\x20.-][0-9]{3,4}[\x20.-][0-9]{3,4}(?![0-9.-]|\x20[0-9])", "phone|tel|call|fax|mobile", 0.3, True),
 ]
 MIN_SCORE = 0.5
 
@@ -110,16 +110,18 @@ def _spans(text: Column, kind: Kind) -> Column:
     def place(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["before"])
         end = start + F.length(pair["value"])
-        near = F.lower(F.right(pair["before"], F.lit(_CONTEXT)))
+        before = F.right(F.concat(state["context"], F.right(pair["before"], F.lit(_CONTEXT))), F.lit(_CONTEXT))
+        near = F.lower(before)
         span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"),
                         F.least(F.lit(1.0), F.lit(kind.base_score) + F.when(near.rlike(kind.words), 0.3).otherwise(0.0)).alias("score"))
         keep = _confirmed(kind.name, pair["value"])
         if kind.needs_words:
             keep = keep & (span["score"] >= MIN_SCORE)
-        return F.struct(end.alias("at"), F.when(keep, F.array_append(state["found"], span)).otherwise(state["found"]).alias("found"))
+        context = F.right(F.concat(before, F.right(pair["value"], F.lit(_CONTEXT))), F.lit(_CONTEXT))
+        return F.struct(end.alias("at"), context.alias("context"), F.when(keep, F.array_append(state["found"], span)).otherwise(state["found"]).alias("found"))
 
     empty = F.from_json(F.lit("[]"), "array<struct<kind: string, start: int, end: int, score: double>>")
-    start = F.struct(F.lit(0).alias("at"), empty.alias("found"))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("context"), empty.alias("found"))
     pairs = F.arrays_zip(F.slice(between, F.lit(1), F.size(matches)).alias("before"), matches.alias("value"))
     return F.when(text.rlike(kind.needs), F.aggregate(pairs, start, place, lambda s: s["found"])).otherwise(empty)
 

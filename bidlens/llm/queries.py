@@ -100,7 +100,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
     docs = read_table(spark, folder, "documents").select("doc_id", *[c.alias(k) for k, c in found.items()])
     return docs.select("doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in basic],
-                       F.sha2(F.encode(listed(basic), "UTF-8"), 256).alias("base_sha256"), listed([*found]).alias("spans"))
+                       F.sha2(F.encode(listed(basic), "UTF-8"), 256).alias("base_sha256"), listed([*found]).alias("spans"),
+                       F.transform(F.flatten(F.array(*[F.col(k) for k in found])), lambda s: s["score"]).alias("scores"))
 
 
 def token_digests(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:

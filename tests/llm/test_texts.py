@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from unittest.mock import ANY
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,6 +58,45 @@ def test_main_text_of_whole_articles(start):
     assert extract(f"{start}<div><p>One two three four.</p><p>Five six seven.</p></div>") == "One two three four. Five six seven."
 
 
+def test_main_text_keeps_short_sections_and_hidden_letters():
+    story = "".join(f"<p>Sentence {k} of a story that takes its time to tell what happened.</p>" for k in range(6))
+    told = extract(f"<body>{story}")
+    assert extract(f"<body><div><div>{story}</div><div><p>Short end.</p></div></div>") == told + " Short end."
+    assert extract(f"<body><div><div>{story}</div><p>See <a href=1>the source</a>.</p></div>") == told + " See the source."
+    assert extract("<p><span aria-hidden='true'>O</span>nce</p>") == "Once"
+    links = "".join(f"<div><a href={k}>Other story {k}</a></div>" for k in range(9))
+    assert extract(f"<body><div><div>{links}</div><div>{story}</div></div>") == told
+
+
+def test_main_text_of_malformed_and_deep_pages():
+    assert extract("<p>one <![foo[bar]]> two <![CDATA[x]]> three <!x> four <![ five") .startswith("one two three four")
+    assert extract("<div>" * 100_000 + "deep") == "deep"
+    assert extract("<b><i>" * 50_000 + "deep</p></td>") == "deep"
+
+
+def test_languages_need_letters(spark):
+    samples = fit_samples(spark.createDataFrame([(1, "the cat and the dog", "en"), (2, "le chat et le chien", "fr")], "doc_id int, text string, lang string"))
+    texts = spark.createDataFrame([(1, "\u00bd 5\u00b2"), (2, "\u2460"), (3, "12 _ !"), (4, "le chat")], "doc_id int, text string")
+    assert {r["doc_id"]: r["lang_pred"] for r in identify(texts, samples).collect()} == {1: "und", 2: "und", 3: "und", 4: ANY}
+    assert identify(texts, samples).where("doc_id = 4 AND lang_pred IN ('en', 'fr')").count() == 1
+
+
+def test_context_of_phone_numbers(spark):
+    # numbers made up for this test
+    texts = ["Phone: 555-123-4567, 555-987-6543", "call +44 20 7946 0958", "call 4111 1111 1111 1111 now", "order 555-123-4567"]
+    found = find_personal_data(F.col("text"))
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", *[c.alias(k) for k, c in found.items()]).collect()
+    local = {r["text"]: [r["text"][s["start"]:s["end"]] for s in r["local_phone"]] for r in rows}
+    assert local == {texts[0]: ["555-123-4567", "555-987-6543"], texts[1]: [], texts[2]: [], texts[3]: []}
+
+
+def test_shards_keep_all_columns(spark):
+    rows = spark.createDataFrame([(k, k * 2, f"t{k}", 0.5) for k in range(40)], "id int, weight int, tie string, dims double")
+    placed = kd_shards(rows, [F.col("id")], F.lit(1), F.lit(0), F.col("id"), shards=4)
+    assert placed.columns == ["id", "weight", "tie", "dims", "shard"]
+    assert sorted(map(tuple, placed.drop("shard").collect())) == sorted(map(tuple, rows.collect()))
+
+
 def test_shared_lines(spark):
     rows = [(i, f"own {i}\n  Shared LINE\t\n\nÉ", "x") for i in range(10)] + [(10, None, "x"), (11, "", "x"), (12, "shared line\nshared line", "x")]
     got = {r["doc_id"]: r for r in drop_shared_lines(spark.createDataFrame(rows, "doc_id long, text string, n_lines string"), 10).collect()}
