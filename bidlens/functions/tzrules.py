@@ -15,9 +15,11 @@ import datetime as dt
 import zoneinfo
 from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 # A zone's offset history, one entry per week from FIRST_YEAR: the offset at
 # the week's start, the UTC second of a change inside the week (or a far
@@ -82,6 +84,18 @@ def zone_rules(name: str):
     return out
 
 
+@lru_cache(maxsize=None)
+def _rules_array(name: str) -> pa.Array:
+    """The rules of one zone as an Arrow array of a single list, made once for each zone."""
+    return pa.array([zone_rules(name)], to_arrow_type(RULES_TYPE))
+
+
+def rules_frame(spark: SparkSession, names: list[str]) -> DataFrame:
+    """``zone_name`` and ``zone_rules`` of every name, null rules for unknown ones."""
+    rules = pa.chunked_array([_rules_array(n) for n in names], to_arrow_type(RULES_TYPE)).combine_chunks()
+    return spark.createDataFrame(pa.table({"zone_name": pa.array(names, pa.string()), "zone_rules": rules}))
+
+
 def _offset_at(rules: Column, utc_seconds: Column) -> Column:
     """Offset in force at ``utc_seconds``: index the week, then compare with its change."""
     week = F.least(F.greatest(F.floor((utc_seconds - F.lit(ORIGIN)) / F.lit(WEEK)), F.lit(0)),
@@ -111,11 +125,10 @@ def with_converted_time(df: DataFrame, ts_col: str, target_rules_col: str, out_c
     """
     spark = df.sparkSession
     # The source zone's rules as a scalar subquery, not a literal in every row's expression.
-    src = spark.createDataFrame([(zone_rules(source),)],
-                                T.StructType([T.StructField("_tz_src", RULES_TYPE)]))
+    src = rules_frame(spark, [source])
     tgt = F.col(target_rules_col)
     mu = F.lit(1_000_000)
-    out = (df.withColumn("_tz_src", src.select("_tz_src").scalar())
+    out = (df.withColumn("_tz_src", src.select("zone_rules").scalar())
              .withColumn("_tz_us", wall_micros(F.col(ts_col)))
              .withColumn("_tz_oa", _offset_at(F.col("_tz_src"), F.floor(F.col("_tz_us") / mu)))
              .withColumn("_tz_utc", F.col("_tz_us") - _offset_at(

@@ -1,49 +1,83 @@
 """Point-in-polygon lookup of device positions against time-zone areas.
 
-Spark has no spatial join, so the lookup is an equi-join on a grid cell:
-every zone's bounding box is expanded to the cells it touches, and each cell
-carries the zones that may contain its points, ordered by ``zone_id``.  The
-cell table is small and bounded (checked before it is broadcast), so fact
-rows never shuffle for the lookup, and a cell key is unique, so no auction
-row is ever multiplied.  The exact test is ray casting over the ring's
-vertex array with SQL higher-order functions, inside whole-stage codegen.
+Spark has no spatial join, so the lookup is an equi-join on a grid cell.  Each
+cell lists the zones that may contain its points, ordered by ``zone_id``, and of
+each zone only the edges that decide the ray-casting test within the cell: those
+that touch it, and what the edges east of it add up to.  Cells with many edges
+are cut finer, so the cost of a lookup and the size of a cell do not grow with
+the detail of the borders.  The table is broadcast only when its measured size
+allows it; beyond that the same join shuffles.  A cell key is unique, so no
+auction row is ever multiplied.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from bidlens.functions.text import zone_city, zone_continent
-from bidlens.functions.tzrules import RULES_TYPE, zone_rules
+from bidlens.functions.tzrules import rules_frame, zone_rules
+from bidlens.session import checkpoint_table
 
-DEFAULT_CELL_DEG = 1.0
-MAX_BROADCAST_CELLS = 2_000_000
+CELL_EDGES = 64             # cells with more edges are cut finer
+FINEST = 1024               # cells to a degree, at most
+MAX_BROADCAST_BYTES = 256 << 20
+EDGE_BYTES, ENTRY_BYTES = 48, 300
 MAX_ZONE_NAMES = 100_000
-
-
-def ring_contains(ring: Column, lon: Column, lat: Column) -> Column:
-    """True when (lon, lat) lies inside the simple polygon ``ring`` (ray casting).
-
-    ``ring`` is ``array<struct<lon, lat>>`` with the first vertex not repeated.
-    Points exactly on an edge may go either way.
+FAR = "1000D"               # a degree beyond every position
+
+
+# A polygon's edges from a to b, with the longitude of the next vertex beyond either end.
+RING_EDGES = """
+transform(sequence(0, size(ring) - 1), i -> named_struct(
+    'ax', ring[i].lon, 'ay', ring[i].lat,
+    'bx', ring[(i + size(ring) - 1) % size(ring)].lon, 'by', ring[(i + size(ring) - 1) % size(ring)].lat,
+    'a_next', ring[(i + 1) % size(ring)].lon, 'b_next', ring[(i + size(ring) - 2) % size(ring)].lon))"""
+
+# Edges that touch a cell; a neighbour east of the cell now stands as the end of a chain.
+NEAR_EDGES = """
+transform(filter(edges, e -> greatest(e.ax, e.bx) >= _west AND least(e.ax, e.bx) <= _east), e -> named_struct(
+    'ax', e.ax, 'ay', e.ay, 'bx', e.bx, 'by', e.by,
+    'a_next', if(least(e.ax, e.a_next) > _east, -{far}, e.a_next),
+    'b_next', if(least(e.bx, e.b_next) > _east, -{far}, e.b_next)))"""
+
+# Ends of chains east of a cell, each as an edge from its latitude down.
+CHAIN_ENDS = """
+transform(filter(_beyond, e -> e.{end}_next <= _east AND e.{end}y > _low AND e.{end}y < _high), e -> named_struct(
+    'ax', {far}, 'ay', e.{end}y, 'bx', {far}, 'by', -{far}, 'a_next', -{far}, 'b_next', -{far}))"""
+
+# One edge that every ray of the cell crosses, if an odd number of edges east of it reach above the cell.
+ALWAYS_CROSSED = """
+if(size(filter(_beyond, e -> (e.ay >= _high) != (e.by >= _high))) % 2 = 1, array(named_struct(
+    'ax', {far}, 'ay', {far}, 'bx', {far}, 'by', -{far}, 'a_next', -{far}, 'b_next', -{far})), array())"""
+
+# The first candidate for which a ray east from (_x, _y) crosses an odd number of edges.
+FIRST_ZONE = """
+get(filter(_candidates, c -> size(filter(c.edges, e -> (e.ay > _y) != (e.by > _y)
+    AND _x < (e.bx - e.ax) * (_y - e.ay) / (e.by - e.ay) + e.ax)) % 2 = 1), 0)"""
+
+
+def cut_into_cells(areas: DataFrame) -> DataFrame:
+    """One row per area and cell ``_cx``, ``_cy`` it may reach, with the edges that matter there.
+
+    ``areas`` has ``zone``, its ``edges``, the number of cells to a degree ``_per`` and the
+    range of cells ``_x0`` to ``_x1`` and ``_y0`` to ``_y1``.  Edges west of a
+    cell, above or below it never cross a ray from its points.  Edges east of it
+    cross whenever they span the point's latitude, so a chain of them counts like
+    one edge between its ends: only ends within the cell's latitudes are kept, as
+    edges far in the east, and the rest is one edge that always or never crosses.
     """
-    n = F.size(ring)
-
-    def edge_crosses(i):
-        a = ring[i]
-        b = ring[(i + n - 1) % n]
-        straddles = (a["lat"] > lat) != (b["lat"] > lat)
-        x_cross = (b["lon"] - a["lon"]) * (lat - a["lat"]) / (b["lat"] - a["lat"]) + a["lon"]
-        return F.when(straddles, F.when(lon < x_cross, F.lit(1)).otherwise(F.lit(0))).otherwise(F.lit(0))
-
-    crossings = F.aggregate(F.sequence(F.lit(0), n - 1), F.lit(0), lambda acc, i: acc + edge_crosses(i))
-    return F.when(n >= 3, (crossings % 2) == 1).otherwise(F.lit(False))
-
-
-def _cell(x: Column, cell_deg: float, limit: float) -> Column:
-    return F.when(x.isNotNull() & (F.abs(x) <= limit), F.floor(x / F.lit(cell_deg)).cast("int"))
+    keep = ["zone", "_per", "_cy", "_low", "_high"]
+    bands = (areas.selectExpr("*", "explode(sequence(_y0, _y1)) AS _cy")
+             .selectExpr("*", "_cy / _per AS _low", "(_cy + 1) / _per AS _high")
+             .selectExpr(*keep, "_x0", "_x1", "filter(edges, e -> least(e.ay, e.by) < _high "
+                                              "AND greatest(e.ay, e.by) > _low) AS edges"))
+    cells = (bands.selectExpr(*keep, "edges", "explode(sequence(_x0, _x1)) AS _cx")
+             .selectExpr("*", "_cx / _per AS _west", "(_cx + 1) / _per AS _east")
+             .selectExpr("*", "filter(edges, e -> least(e.ax, e.bx) > _east) AS _beyond"))
+    parts = [NEAR_EDGES, CHAIN_ENDS.replace("{end}", "a"), CHAIN_ENDS.replace("{end}", "b"), ALWAYS_CROSSED]
+    kept = f"concat({', '.join(parts)}) AS edges".replace("{far}", FAR)
+    return cells.selectExpr("zone", "_per", "_cx", "_cy", kept).filter("size(edges) > 0")
 
 
 def country_lookup(countries: DataFrame) -> DataFrame:
@@ -60,84 +94,74 @@ def country_lookup(countries: DataFrame) -> DataFrame:
             .select("name", "c.ISO3", "c.first_language"))
 
 
-def _boxes(zones: DataFrame, cell_deg: float) -> DataFrame:
-    cd = F.lit(cell_deg)
-    z = zones.select(
-        "zone_id", "zone_name", "country_name", "ring",
-        F.floor(F.array_min(F.transform("ring", lambda p: p["lon"])) / cd).cast("int").alias("_x0"),
-        F.floor(F.array_max(F.transform("ring", lambda p: p["lon"])) / cd).cast("int").alias("_x1"),
-        F.floor(F.array_min(F.transform("ring", lambda p: p["lat"])) / cd).cast("int").alias("_y0"),
-        F.floor(F.array_max(F.transform("ring", lambda p: p["lat"])) / cd).cast("int").alias("_y1"))
-    return z.withColumn("_cells", (F.col("_x1") - F.col("_x0") + 1).cast("long")
-                        * (F.col("_y1") - F.col("_y0") + 1).cast("long"))
-
-
-def zone_cells(zones: DataFrame, countries: DataFrame | None = None,
-               cell_deg: float = DEFAULT_CELL_DEG) -> tuple[DataFrame, int]:
-    """One row per grid cell touched by a zone's bounding box, and the cell count.
-
-    Columns ``_cx``, ``_cy`` and ``candidates``: the zones whose box touches
-    the cell, sorted by ``zone_id``, each with its ring, offset history and
-    country facts (ISO3 and first language when ``countries`` is given).  The
-    count is an upper bound computed from the boxes in the same small job
-    that collects the zone names, so the broadcast decision costs no extra
-    pass.
-    """
-    z = _boxes(zones, cell_deg)
-    meta = (z.groupBy("zone_name").agg(F.sum("_cells").alias("n"))
-            .limit(MAX_ZONE_NAMES + 1).collect())
-    if len(meta) > MAX_ZONE_NAMES:
-        raise ValueError("too many distinct zone names for a rules table")
-    n_cells = int(sum(r["n"] or 0 for r in meta))
+def _degree_cells(zones: DataFrame, countries: DataFrame | None) -> DataFrame:
+    """Zones with their country facts, cut into cells of one degree."""
     if countries is not None:
-        lk = country_lookup(countries)
-        z = z.join(F.broadcast(lk), z["country_name"] == lk["name"], "left").drop("name")
+        facts = country_lookup(countries).withColumnRenamed("name", "country_name")
+        zones = zones.join(F.broadcast(facts), "country_name", "left")
     else:
-        z = z.withColumn("ISO3", F.lit(None).cast("string")) \
-             .withColumn("first_language", F.lit(None).cast("string"))
-    cells = (z.withColumn("_cx", F.explode(F.sequence("_x0", "_x1")))
-              .withColumn("_cy", F.explode(F.sequence("_y0", "_y1"))))
-    zone = F.struct("zone_id", "zone_name", "country_name", "ISO3", "first_language", "ring")
-    table = (cells.groupBy("_cx", "_cy")
-             .agg(F.array_sort(F.collect_list(zone)).alias("candidates")))
-    return table, n_cells, [r["zone_name"] for r in meta if r["zone_name"] is not None]
+        zones = zones.withColumns({c: F.lit(None).cast("string") for c in ("ISO3", "first_language")})
+    return cut_into_cells(zones.filter("size(ring) >= 3 AND NOT exists(ring, p -> p.lon IS NULL OR p.lat IS NULL)").selectExpr(
+        "struct(zone_id, zone_name, country_name, ISO3, first_language) AS zone", f"{RING_EDGES} AS edges", "1 AS _per",
+        "int(floor(array_min(ring.lon))) AS _x0", "int(floor(array_max(ring.lon))) AS _x1",
+        "int(floor(array_min(ring.lat))) AS _y0", "int(floor(array_max(ring.lat))) AS _y1"))
+
 
+def _finer(cells: DataFrame, densities: DataFrame) -> DataFrame:
+    """Cuts every cell of one degree into as many as ``densities`` says."""
+    return cut_into_cells(cells.drop("_per").join(F.broadcast(densities), ["_cx", "_cy"]).selectExpr(
+        "zone", "edges", "_finer AS _per", "_cx * _finer AS _x0", "(_cx + 1) * _finer - 1 AS _x1",
+        "_cy * _finer AS _y0", "(_cy + 1) * _finer - 1 AS _y1"))
 
-def zone_rules_table(zones: DataFrame, names: list[str]) -> DataFrame:
-    """``zone_id`` -> weekly UTC offset history, one row per zone (a dimension-sized table)."""
-    spark = zones.sparkSession
-    rules = spark.createDataFrame([(n, zone_rules(n)) for n in names],
-                                  T.StructType([T.StructField("zone_name", T.StringType()),
-                                                T.StructField("zone_rules", RULES_TYPE)]))
-    return zones.select("zone_id", "zone_name").join(F.broadcast(rules), "zone_name").select("zone_id", "zone_rules")
+
+def zone_rules_table(spark: SparkSession, names: list[str]) -> DataFrame:
+    """``zone_name`` -> weekly UTC offset history, for the names that the time-zone database knows."""
+    return rules_frame(spark, [n for n in names if zone_rules(n)])
 
 
 def locate(df: DataFrame, zones: DataFrame, countries: DataFrame | None = None,
-           lon: str = "longitude", lat: str = "latitude",
-           cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
+           lon: str = "longitude", lat: str = "latitude", cell_edges: int = CELL_EDGES) -> DataFrame:
     """Adds the containing zone of each row's position (lowest ``zone_id`` on overlap).
 
     New columns: ``zone_id``, ``zone_name``, ``Country_name``, ``ISO3``,
     ``first_language`` and ``zone_rules`` (UTC offset history); all null when no ring contains the point or a
-    coordinate is null.  Row count is unchanged.
+    coordinate is null.  Row count is unchanged.  Cells of one degree with more than ``cell_edges``
+    edges are cut finer.
     """
-    cells, n_cells, names = zone_cells(zones, countries, cell_deg)
-    if n_cells <= MAX_BROADCAST_CELLS:
-        cells = F.broadcast(cells)
-    x, y = F.col(lon), F.col(lat)
-    keyed = df.withColumn("_cx", _cell(x, cell_deg, 180.0)).withColumn("_cy", _cell(y, cell_deg, 90.0))
-    joined = keyed.join(cells, ["_cx", "_cy"], "left")
-    hit = F.get(F.filter(F.col("candidates"), lambda c: ring_contains(c["ring"], x, y)), 0)
-    located = (joined.withColumn("_zone", hit)
-            .drop("_cx", "_cy", "candidates")
-            .withColumn("zone_id", F.col("_zone.zone_id"))
-            .withColumn("zone_name", F.col("_zone.zone_name"))
-            .withColumn("Country_name", F.col("_zone.country_name"))
-            .withColumn("ISO3", F.col("_zone.ISO3"))
-            .withColumn("first_language", F.col("_zone.first_language"))
-            .drop("_zone"))
-    # One row per zone: the offset history joins on zone_id, a broadcast of the zones' size.
-    return located.join(F.broadcast(zone_rules_table(zones, names)), "zone_id", "left")
+    spark = df.sparkSession
+    cells = _degree_cells(zones, countries)
+    by_cell = cells.groupBy("_cx", "_cy").agg(F.sum(F.size("edges")).alias("edges"), F.count("*").alias("entries"),
+                                              F.collect_set("zone.zone_name").alias("names"))
+    sizes = by_cell.agg(F.max("edges").alias("most"), F.sum("edges").alias("edges"), F.sum("entries").alias("entries"),
+                        F.array_distinct(F.flatten(F.collect_set("names"))).alias("names")).first()
+    names = sizes["names"] or []
+    if len(names) > MAX_ZONE_NAMES:
+        raise ValueError("too many distinct zone names for a rules table")
+    keyed = df.withColumns({"_x": F.when(F.abs(lon) <= 180, F.col(lon)), "_y": F.when(F.abs(lat) <= 90, F.col(lat))})
+    if (sizes["most"] or 0) > cell_edges:
+        # at most one row for each square degree; powers of two keep cell borders exact
+        finer = f"int(least(greatest(pow(2, ceil(log2(edges / {cell_edges}) / 2)), 1), {FINEST})) AS _finer"
+        densities = checkpoint_table(by_cell.selectExpr("_cx", "_cy", finer), spark, "zone-densities")
+        cells = checkpoint_table(_finer(cells, densities), spark, "zone-cells")
+        sizes = cells.agg(F.sum(F.size("edges")).alias("edges"), F.count("*").alias("entries")).first()
+        keyed = (keyed.selectExpr("*", "int(floor(_x)) AS _cx", "int(floor(_y)) AS _cy")
+                 .join(F.broadcast(densities), ["_cx", "_cy"], "left").drop("_cx", "_cy")
+                 .withColumnRenamed("_finer", "_per"))
+    else:
+        keyed = keyed.withColumn("_per", F.lit(1))
+    table = cells.groupBy("_per", "_cx", "_cy").agg(F.expr(
+        "array_sort(collect_list(struct(zone.*, transform(edges, e -> struct(e.ax, e.ay, e.bx, e.by)) AS edges)))"
+    ).alias("_candidates"))
+    if EDGE_BYTES * (sizes["edges"] or 0) + ENTRY_BYTES * (sizes["entries"] or 0) <= MAX_BROADCAST_BYTES:
+        table = F.broadcast(table)
+    located = (keyed.selectExpr("*", "int(floor(_x * _per)) AS _cx", "int(floor(_y * _per)) AS _cy")
+               .join(table, ["_per", "_cx", "_cy"], "left").withColumn("_zone", F.expr(FIRST_ZONE))
+               .withColumns({"zone_id": F.col("_zone.zone_id"), "zone_name": F.col("_zone.zone_name"),
+                             "Country_name": F.col("_zone.country_name"), "ISO3": F.col("_zone.ISO3"),
+                             "first_language": F.col("_zone.first_language")})
+               .drop("_per", "_cx", "_cy", "_x", "_y", "_candidates", "_zone"))
+    # One row per name of the time-zone database, which has some 600.
+    return located.join(F.broadcast(zone_rules_table(spark, sorted(names))), "zone_name", "left")
 
 
 def with_zone_parts(df: DataFrame, zone_col: str = "zone_name") -> DataFrame:
