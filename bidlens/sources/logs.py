@@ -9,6 +9,7 @@ the declared schema and unions them by column name, keeping repeated rows.
 from __future__ import annotations
 
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from pyspark.sql import types as T
 from bidlens.schema import TRACKING_LOG
 from bidlens.session import new_output_path
 
+FILES_AT_ONCE = 32
+
 # Options that make CSV text round-trip exactly: quoted empty strings stay
 # empty, unquoted empty fields are null, white space is kept, quotes are
 # doubled, timestamps keep their microseconds and records may span lines.
@@ -86,29 +89,33 @@ def list_log_files(spark: SparkSession, folder: str, contains: str = "") -> list
     return sorted(files(top, contains)) if fs.exists(top) else []
 
 
-def _first_bytes(spark: SparkSession, path: str) -> bytes:
-    fs, jpath, _, _ = _hadoop_fs(spark, path)
-    stream = fs.open(jpath)
+def _csv_or_parquet(spark: SparkSession, path: str) -> tuple[str, tuple[str, ...] | None]:
+    """The file to read and its CSV header, or no header for Parquet.
+
+    Reads only the start of the file.  Spark knows gzip files by names that end
+    in ``.gz``, so one under another name is copied.
+    """
+    if path.endswith(".parquet"):
+        return path, None
+    fs, source, jvm, conf = _hadoop_fs(spark, path)
+    stream = fs.open(source)
     try:
-        return bytes(max(0, stream.read()) for _ in range(4))
+        start = bytes(max(0, stream.read()) for _ in range(4))
+        if start == b"PAR1":
+            return path, None
+        stream.seek(0)
+        gzip = start[:2] == b"\x1f\x8b"
+        codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+        codec = codecs.getCodecByName("gzip") if gzip else codecs.getCodec(source)
+        text = codec.createInputStream(stream) if codec else stream
+        line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(text, "UTF-8")).readLine() or ""
     finally:
         stream.close()
-
-
-def _csv_header(spark: SparkSession, path: str) -> tuple[str, ...]:
-    """First line of a (possibly compressed) CSV file, split on commas."""
-    line = spark.read.option("wholetext", "false").text(path).first()
-    return tuple(c.strip().strip('"') for c in (line[0] if line else "").split(","))
-
-
-def _with_gzip_name(spark: SparkSession, path: str) -> str:
-    """A gzip file under a name that ends in ``.gz``, by which Spark knows it; copied if need be."""
-    if path.endswith(".gz"):
-        return path
-    fs, source, jvm, conf = _hadoop_fs(spark, path)
-    target_fs, target, _, _ = _hadoop_fs(spark, f"{new_output_path(spark, 'gzip-log')}/{source.getName()}.gz")
-    jvm.org.apache.hadoop.fs.FileUtil.copy(fs, source, target_fs, target, False, conf)
-    return target.toString()
+    if gzip and not path.endswith(".gz"):
+        target_fs, target, _, _ = _hadoop_fs(spark, f"{new_output_path(spark, 'gzip-log')}/{source.getName()}.gz")
+        jvm.org.apache.hadoop.fs.FileUtil.copy(fs, source, target_fs, target, False, conf)
+        path = target.toString()
+    return path, tuple(c.strip().strip('"') for c in line.lstrip("\ufeff").split(","))
 
 
 def scan_log_dir(spark: SparkSession, folder: str, contains: str = "",
@@ -116,22 +123,18 @@ def scan_log_dir(spark: SparkSession, folder: str, contains: str = "",
     """Read every log of ``folder`` whose name contains ``contains``, whatever its form.
 
     Logs are unioned by column name, never by position, and repeated rows are
-    kept.  CSV files are grouped by header, so that each group is one parallel
+    kept.  The start of each file, many at a time, tells its form without a Spark job.
+    CSV files are grouped by header, so that each group is one parallel
     scan with the schema in that header's order.  Without any such log the
     scan fails: an empty result would hide a wrong folder or marker.
     """
-    parquet, by_header = [], defaultdict(list)
     files = list_log_files(spark, folder, contains)
-    for path in files:
-        start = b"PAR1" if path.endswith(".parquet") else _first_bytes(spark, path)
-        if start == b"PAR1":
-            parquet.append(path)
-            continue
-        if start[:2] == b"\x1f\x8b":
-            path = _with_gzip_name(spark, path)
-        by_header[_csv_header(spark, path)].append(path)
     if not files:
         raise FileNotFoundError(f"no log in {folder} has a name with {contains!r}")
+    parquet, by_header = [], defaultdict(list)
+    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+        for path, header in pool.map(lambda file: _csv_or_parquet(spark, file), files):
+            (parquet if header is None else by_header[header]).append(path)
     fields = {f.name: f for f in schema.fields}
     parts = [spark.read.schema(schema).parquet(*parquet)] if parquet else []
     for header, paths in by_header.items():
