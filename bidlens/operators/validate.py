@@ -1,10 +1,9 @@
 """Rule checks on raw tracking calls, with a quarantine of failing rows.
 
-Identical rows are aggregated once with their multiplicity (map-side
-combined), so a group of repeated rows, however large, is one aggregate
-entry.  Rules are evaluated per distinct row; the ``repeated_row`` rule fails
-``m - 1`` of ``m`` copies.  Rows are re-expanded with ``explode(sequence)``
-only when written out.
+Rows are told apart by a hash; those that share one are compared in full and
+kept once with their multiplicity.  Rules are evaluated per distinct row; the
+``repeated_row`` rule fails ``m - 1`` of ``m`` copies.  Rows are re-expanded with
+``explode(sequence)`` only when written out.
 """
 
 from __future__ import annotations
@@ -14,6 +13,9 @@ from pyspark.sql import functions as F
 
 from bidlens.functions.timefmt import parse_schedule
 from bidlens.operators.profile import TRACKED_EVENT_TYPES
+from bidlens.session import bounded_broadcast, checkpoint_table
+
+_HASHES = 5_000_000     # sent to every executor at most
 
 RULES = ["null_auction_id", "untracked_event_type", "null_timestamp", "bad_schedule",
          "bad_position", "win_without_price", "repeated_row"]
@@ -34,10 +36,17 @@ def _row_rules() -> dict:
 
 
 def distinct_with_rules(logs: DataFrame) -> DataFrame:
-    """Distinct rows with their multiplicity ``_m`` and one boolean per row rule."""
+    """Distinct rows with their multiplicity ``_m`` and one boolean per row rule.
+
+    Only hashes of rows are shuffled, and then the rows that share one, which are compared in full.
+    """
     cols = logs.columns
-    distinct = logs.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
-    return distinct.withColumns({f"_rule_{k}": v for k, v in _row_rules().items()})
+    hashed = logs.withColumn("_hash", F.xxhash64(*cols))
+    shared = checkpoint_table(hashed.groupBy("_hash").count().where("count > 1").select("_hash"), logs.sparkSession, "shared-hashes")
+    shared = bounded_broadcast(shared, _HASHES)
+    once = hashed.join(shared, "_hash", "left_anti").select(*cols, F.lit(1).cast("long").alias("_m"))
+    repeated = hashed.join(shared, "_hash", "left_semi").groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
+    return once.unionByName(repeated).withColumns({f"_rule_{k}": v for k, v in _row_rules().items()})
 
 
 def rule_counts(checked: DataFrame) -> DataFrame:
