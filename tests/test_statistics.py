@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from bidlens.ml.linalg import column_variances
 from bidlens.operators.profile import describe_numeric
 from bidlens.operators.stats import summarise
 
@@ -25,3 +26,9 @@ def test_statistics_of_one_and_no_row(spark):
     one = spark.createDataFrame([(2.0,)], "a double")
     assert [tuple(r) for r in describe_numeric(one, ["a"]).collect()] == [("a", 1, 2.0, None, 2.0, 2.0, 2.0, 2.0, 2.0)]
     assert [tuple(r) for r in describe_numeric(one.where("a > 5"), ["a"]).collect()] == [("a", 0, *[None] * 7)]
+
+
+def test_variances_of_far_away_values_and_empty_tables(spark):
+    rows = spark.createDataFrame([([1e9 + k, 0.0],) for k in range(10)], "x array<double>").repartition(4)
+    assert column_variances(rows, "x", 2) == pytest.approx([8.25, 0.0], rel=1e-7)
+    assert column_variances(rows.limit(0), "x", 2) == [0.0, 0.0]
