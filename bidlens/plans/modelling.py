@@ -28,9 +28,14 @@ HOLDOUT = 0.3
 SEED = 11
 
 
+def _stored_auctions(spark: SparkSession, folder: str) -> DataFrame:
+    """The auctions table, cleaned once for all passes over it."""
+    return checkpoint_table(auctions(spark, folder), spark, "model-auctions")
+
+
 def prepared(spark: SparkSession, folder: str, seed: int = SEED):
     """(design, table with auction_id, label, x array, features vector, held_out)."""
-    a = D.labelled(auctions(spark, folder))
+    a = D.labelled(_stored_auctions(spark, folder))
     a = holdout_lowest(a, HOLDOUT, seed)
     design = D.fit_design(a)
     table = a.select("auction_id", "label", "held_out", D.feature_array(design).alias("x"))
@@ -129,7 +134,7 @@ def tune_mlp_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _design_rows(spark: SparkSession, folder: str):
-    a = auctions(spark, folder)
+    a = _stored_auctions(spark, folder)
     design = D.fit_design(a)
     rows = a.select("auction_id", D.feature_array(design).alias("x"))
     return design, checkpoint_table(rows, spark, "design-rows")
@@ -145,7 +150,7 @@ def svd_factors(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
 
 
 def _normalised_projection(spark: SparkSession, folder: str, k: int):
-    a = auctions(spark, folder)
+    a = _stored_auctions(spark, folder)
     design = D.fit_design(a)
     xn = checkpoint_table(a.select("auction_id", normalize_array(D.feature_array(design)).alias("x")), spark, "design-normalised")
     s, v = L.svd_from_gram(L.gram_matrix(xn, "x", design.size), min(k, design.size))
