@@ -87,3 +87,19 @@ def test_design_counts_null_as_a_level(spark):
     design = D.fit_design(rows, ["os"], ["win_price"])
     assert design.names == ("win_price", "os=null", "os=x")
     assert [r[0] for r in rows.select(D.feature_array(design)).collect()] == [[1.0, 0.0, 1.0], [0.0, 1.0, 0.0]]
+
+
+def test_perceptron_reads_its_training_rows_twice_at_most(spark):
+    from bidlens.ml.mlp import fit_mlp
+
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = spark.range(200).selectExpr("array(double(id), double(id % 7)) AS x", "double(id % 2) AS label")
+    model = fit_mlp(rows.mapInPandas(counted, rows.schema), 2, (3,), max_iter=8)
+    assert model.steps > 2
+    assert read.value <= 2 * 200
