@@ -99,18 +99,22 @@ def profile_cardinality(df: DataFrame, exclude=("auction_id",), limit: int = 40)
     """Levels per column (distinct non-null values, plus 1 if a null exists) and its kind.
 
     ``binary`` for 2 levels; ``categorical`` for 3 to ``limit - 1`` levels or
-    any text column; otherwise ``numeric``.  One aggregate pass over all
-    columns.
+    any text column; otherwise ``numeric``.  All columns are stacked, with a
+    field for each type, and their different values counted in one pass.
     """
-    cols = [c for c in df.columns if c not in exclude]
-    aggs = []
-    for c in cols:
-        aggs.append((F.count_distinct(F.col(c)) + F.coalesce(F.max(F.col(c).isNull().cast("int")), F.lit(0))).alias(c))
-    wide = df.agg(*aggs)
-    text = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
-    rows = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("long").alias("levels"),
-                              F.lit(c in text).alias("_text")) for c in cols])
-    out = wide.select(F.explode(rows).alias("r")).select("r.*")
+    cols = [f for f in df.schema if f.name not in exclude]
+    types = list(dict.fromkeys(f.dataType for f in cols))
+
+    def value(field: T.StructField, kind: T.DataType):
+        own = F.col(f"`{field.name.replace('`', '``')}`") if field.dataType == kind else F.lit(None).cast(kind)
+        return own.alias(f"v{types.index(kind)}")
+
+    names = df.sparkSession.createDataFrame([(f.name, isinstance(f.dataType, T.StringType)) for f in cols], "column string, _text boolean")
+    if not cols:
+        return names.select("column", F.lit(0).cast("long").alias("levels"), F.lit("numeric").alias("kind"))
+    stacked = df.select(F.inline(F.array(*[F.struct(F.lit(f.name).alias("column"), *[value(f, t) for t in types]) for f in cols])))
+    levels = stacked.distinct().groupBy("column").agg(F.count(F.lit(1)).alias("levels"))
+    out = names.join(levels, "column", "left").withColumn("levels", F.coalesce("levels", F.lit(0)))
     kind = (F.when(F.col("levels") == 2, "binary")
             .when(((F.col("levels") >= 3) & (F.col("levels") <= limit - 1)) | F.col("_text"), "categorical")
             .otherwise("numeric"))

@@ -6,9 +6,11 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from bidlens.ml import design as D
 from bidlens.operators import profile
+from bidlens.operators.metrics import roc_auc_value
 from bidlens.operators.sampling import sample_errors
 from bidlens.plans import modelling, prep
 
@@ -73,6 +75,28 @@ def test_profile_of_empty_and_constant_columns(spark):
     assert levels([("x", 1, None, None), ("y", None, None, None)]) == {"a": (2, "binary"), "b": (1, "categorical"), "c": (1, "numeric")}
 
 
+def test_profile_stacks_columns_of_all_types(spark):
+    df = spark.sql("""SELECT * FROM VALUES ('1', 1, 0.0D, true, TIMESTAMP_NTZ '2026-11-22 00:00:00'), ('1 ', 2, -0.0D, true, NULL),
+                      ('1', 3, double('NaN'), NULL, TIMESTAMP_NTZ '2026-11-22 00:00:00.000001') AS t(`a.b`, i, d, flag, at)""")
+    profiled = profile.profile_cardinality(df)
+    assert {r["column"]: r["levels"] for r in profiled.collect()} == {"a.b": 2, "i": 3, "d": 2, "flag": 2, "at": 3}
+    # no copy of each whole row for each column
+    assert "Expand" not in profiled._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_area_under_the_curve_reads_scores_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.createDataFrame([(k % 3 == 0, k % 50 / 50) for k in range(300)], "hit boolean, score double")
+    scored = rows.select(F.col("hit").cast("int").alias("label"), "score").mapInArrow(count, "label int, score double")
+    assert roc_auc_value(scored) == pytest.approx(0.5) and read.value == 300
+
+
 def test_error_samples_have_exact_sizes(spark):
     rows = [(f"a{k}", k % 2, (k // 2) % 2) for k in range(403)]
     scored = spark.createDataFrame(rows, "auction_id string, label int, prediction int")
