@@ -113,6 +113,15 @@ def test_design_counts_null_as_a_level(spark):
     assert [r[0] for r in rows.select(D.feature_array(design)).collect()] == [[1.0, 0.0, 1.0], [0.0, 1.0, 0.0]]
 
 
+def test_design_has_one_expression_for_each_text_column(spark):
+    rows = spark.createDataFrame([(f"v{k}", 1.0) for k in range(30)], "os string, win_price double")
+    design = D.fit_design(rows, ["os"], ["win_price"])
+    arrays = rows.select("os", D.feature_array(design).alias("x"))
+    assert all(r["x"] == [1.0, *[float(name == f"os={r['os']}") for name in design.names[1:]]] for r in arrays.collect())
+    assert arrays._jdf.queryExecution().analyzed().toString().count("coalesce(cast(os") + \
+        arrays._jdf.queryExecution().analyzed().toString().count("coalesce(os") == 1
+
+
 def test_perceptron_reads_its_training_rows_twice_at_most(spark):
     from bidlens.ml.mlp import fit_mlp
 
