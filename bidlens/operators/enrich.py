@@ -111,12 +111,13 @@ def category_flags(df: DataFrame, vocabulary: list[str],
                    col: str = "site_or_app_categories") -> DataFrame:
     """One 0/1 column per vocabulary token; null categories give null flags.
 
-    Applied as one projection with ``array_contains``, not a pivot, so the
-    fitted vocabulary is reused on new rows and no shuffle is needed.
+    Applied as a projection with ``array_contains``, not a pivot, so the
+    fitted vocabulary is reused on new rows and no shuffle is needed.  The
+    tokens are a column of their own first, so that a text is split once and not for each flag.
     """
-    toks = category_tokens(F.col(col))
-    return df.withColumns({name: F.when(F.col(col).isNotNull(), F.array_contains(toks, F.lit(t)).cast("int"))
-                           for t, name in category_flag_names(vocabulary).items()})
+    split = df.withColumn("_tokens", category_tokens(F.col(col)))
+    return split.withColumns({name: F.when(F.col(col).isNotNull(), F.array_contains("_tokens", F.lit(t)).cast("int"))
+                              for t, name in category_flag_names(vocabulary).items()}).drop("_tokens")
 
 
 def locate_auctions(auctions: DataFrame, zones: DataFrame,

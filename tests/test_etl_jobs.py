@@ -33,6 +33,12 @@ def test_missing_logs_fail(spark, tiny_folder):
         etl.load_logs(spark, tiny_folder, marker="no such log")
 
 
+def test_category_flags_split_a_text_once(spark):
+    df = spark.sql("SELECT 'a' AS auction_id, concat('x,', id) AS site_or_app_categories FROM range(3)")
+    flagged = enrich.category_flags(df, [f"t{k}" for k in range(20)])
+    assert flagged._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
 def test_category_flags_take_any_token(spark):
     # invented tokens that differ in case only, hold a dot or equal a column name
     df = spark.createDataFrame([("a", "Games,games"), ("b", "x.y,click"), ("c", None)], "auction_id string, site_or_app_categories string")
